@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.binding import bind
+
 from reviewlens.functions.text import collect_bounded
 
 FALLBACK_THEME = "General/Other"
@@ -68,9 +70,14 @@ class ThemeRules:
         """Applying themes in rule order, or [fallback] when none applies."""
         if not self.rules:
             return F.array(F.lit(self.fallback))
-        hits = F.array_compact(F.array(*[
-            F.when(self.matches(clean, rule), F.lit(rule.theme)) for rule in self.rules]))
-        return F.when(F.size(hits) > 0, hits).otherwise(F.array(F.lit(self.fallback)))
+        fallback = F.array(F.lit(self.fallback))
+
+        def tag(text: Column) -> Column:
+            hits = F.array_compact(F.array(*[
+                F.when(self.matches(text, rule), F.lit(rule.theme)) for rule in self.rules]))
+            return bind(hits, lambda h: F.when(F.size(h) > 0, h).otherwise(fallback))
+
+        return bind(clean, tag)
 
 
 def join_themes(themes: Column) -> Column:

@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.binding import bind
+
 # A run of letters, combining marks and decimal digits.
 RUN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 DIGIT_PATTERN = r"\p{Nd}"
@@ -99,5 +101,5 @@ def ngrams(tokens: Column, n: int) -> Column:
 
 def ngram_terms(clean: Column, max_n: int = 3, min_n: int = 1, min_length: int = 2) -> Column:
     """Word ``min_n``- to ``max_n``-grams of cleaned text, in order, with repeats."""
-    tokens = term_tokens(clean, min_length)
-    return F.concat(*[ngrams(tokens, n) for n in range(min_n, max_n + 1)])
+    return bind(term_tokens(clean, min_length),
+                lambda tokens: F.concat(*[ngrams(tokens, n) for n in range(min_n, max_n + 1)]))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.binding import bind
 from reviewlens.functions.rules import ThemeRules, join_themes
 from reviewlens.functions.strings import strip_ws
 from reviewlens.functions.text import CleaningDictionary, clean_text
@@ -27,7 +28,8 @@ def rating_class(rating: Column, high: int = HIGH_RATING, low: int = LOW_RATING)
 
 def theme_columns(clean: Column, rules: ThemeRules) -> tuple[Column, Column]:
     """(themes array, ', '-joined text) of already cleaned text."""
-    themes = F.when(clean == "", F.array(F.lit(rules.fallback))).otherwise(rules.themes(clean))
+    themes = bind(clean, lambda c: F.when(c == "", F.array(F.lit(rules.fallback)))
+                  .otherwise(rules.themes(c)))
     return themes, join_themes(themes)
 
 
