@@ -36,6 +36,14 @@ def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
     return terms.clean_review_text(tables(spark, root).review_feed, dictionary(spark, root))
 
 
+def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text of each distinct landed record, base forms chosen by context."""
+    from reviewlens.functions.context_lemmas import context_clean_text
+    records = terms.distinct_records(tables(spark, root).review_feed, "content")
+    return records.select("ingest_id", context_clean_text(F.col("content"), dictionary(spark, root))
+                          .alias("clean_review"))
+
+
 def review_ngrams(spark: SparkSession, root: str) -> DataFrame:
     return terms.review_ngrams(clean_review_text(spark, root))
 
