@@ -20,6 +20,8 @@ _DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # MIN/MAX/COUNT over Parquet read file footers instead of rows where possible.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
