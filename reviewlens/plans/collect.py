@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import schemas
 from reviewlens.operators import feed as feed_ops
-from reviewlens.operators import quality
+from reviewlens.operators import engagement, quality
 from reviewlens.plans.common import clean_table, tables
 from reviewlens.session import scratch_path
 from reviewlens.sources.csv import read_csv, write_csv
@@ -77,3 +77,18 @@ def run_clean_job(spark: SparkSession, root: str, clean_path: str, csv_path: str
     stored = spark.read.schema(schemas.CLEAN_REVIEWS).parquet(clean_path)
     write_csv(stored, csv_path)
     return {"missing": missing, "rows": stored.count()}
+
+
+def reply_rate_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return engagement.reply_rate_by_bank(t.review_feed, t.bank_apps)
+
+
+def rating_by_app_version(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return engagement.rating_by_app_version(t.review_feed, t.bank_apps)
+
+
+def most_helpful_reviews(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    t = tables(spark, root)
+    return engagement.most_helpful_reviews(t.review_feed, t.bank_apps, k)
