@@ -8,7 +8,7 @@ already aggregated rows, so no window runs over raw review rows unpartitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.dims import bounded_broadcast
@@ -20,6 +20,8 @@ TOP_THEMES = 3
 TOP_IMPACT = 10
 NEUTRAL_SCORE = 0.5
 UNDATED_KEY = 1 << 62
+# Stored scores have four decimal places; sums of them stay exact in this type.
+SCORE_SUM_TYPE = "decimal(20,4)"
 
 
 def review_view(facts: DataFrame, directory: DataFrame) -> DataFrame:
@@ -139,6 +141,16 @@ def top_themes(exploded: DataFrame, theme_type: str, k: int = TOP_THEMES,
     return ranked.select(group, F.col("rank").cast("int"), "theme", "mentions")
 
 
+def exact_mean_score(counted: Column) -> Column:
+    """Mean of the counted four-place scores: exact decimal sum, one final division.
+
+    Scores are stored with four decimal places, so the double-to-decimal cast
+    is exact and the sum does not depend on row order.
+    """
+    score = F.when(counted, F.col("sentiment_score").cast(SCORE_SUM_TYPE))
+    return F.try_divide(F.sum(score).cast("double"), F.count(score).cast("double"))
+
+
 def bank_monthly_scorecard(view: DataFrame) -> DataFrame:
     dated = view.where(F.col("review_date").isNotNull())
     score = F.col("sentiment_score")
@@ -149,7 +161,7 @@ def bank_monthly_scorecard(view: DataFrame) -> DataFrame:
         (F.count_if(F.col("rating") <= 2) / F.count(F.lit(1))).cast("double")
         .alias("pain_point_share"),
         F.count_if(counted).cast("bigint").alias("scored"),
-        F.avg(F.when(counted, score)).cast("double").alias("mean_sentiment"))
+        exact_mean_score(counted).alias("mean_sentiment"))
 
 
 def monthly_theme_mentions(exploded: DataFrame) -> DataFrame:
@@ -166,7 +178,7 @@ def theme_sentiment_profile(exploded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("mentions"),
         F.avg("rating").cast("double").alias("avg_rating"),
         F.count_if(counted).cast("bigint").alias("scored"),
-        F.avg(F.when(counted, score)).cast("double").alias("mean_sentiment"),
+        exact_mean_score(counted).alias("mean_sentiment"),
         F.count_if(label == "POSITIVE").cast("bigint").alias("positive"),
         F.count_if(label == "NEGATIVE").cast("bigint").alias("negative"))
 

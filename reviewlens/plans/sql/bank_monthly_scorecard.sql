@@ -8,6 +8,8 @@ SELECT bank_name, strftime(review_date, '%Y-%m') AS month, count(*)::BIGINT AS r
        (count(*) FILTER (WHERE rating <= 2))::DOUBLE / count(*)::DOUBLE AS pain_point_share,
        count(*) FILTER (WHERE sentiment_score IS NOT NULL AND sentiment_score <> 0.5)::BIGINT
            AS scored,
-       avg(sentiment_score) FILTER (WHERE sentiment_score IS NOT NULL AND sentiment_score <> 0.5)
-           ::DOUBLE AS mean_sentiment
+       (sum(sentiment_score::DECIMAL(20,4)) FILTER (WHERE sentiment_score IS NOT NULL
+                                                    AND sentiment_score <> 0.5))::DOUBLE
+           / (count(*) FILTER (WHERE sentiment_score IS NOT NULL AND sentiment_score <> 0.5))::DOUBLE
+           AS mean_sentiment
 FROM v WHERE review_date IS NOT NULL GROUP BY 1, 2
