@@ -100,6 +100,24 @@ def ngrams(tokens: Column, n: int) -> Column:
 
 
 def ngram_terms(clean: Column, max_n: int = 3, min_n: int = 1, min_length: int = 2) -> Column:
-    """Word ``min_n``- to ``max_n``-grams of cleaned text, in order, with repeats."""
-    return bind(term_tokens(clean, min_length),
-                lambda tokens: F.concat(*[ngrams(tokens, n) for n in range(min_n, max_n + 1)]))
+    """Word ``min_n``- to ``max_n``-grams of cleaned text, in order, with repeats.
+
+    The k-grams are the (k-1)-grams zipped with the tokens shifted by k-1,
+    so each gram is one string concatenation; each level is bound once.
+    """
+
+    def grams_from(tokens: Column) -> Column:
+        size = F.size(tokens)
+
+        def build(level: int, previous: Column, done: list[Column]) -> Column:
+            if level > max_n:
+                return F.concat(*done) if done else F.array().cast("array<string>")
+            count = F.greatest(size - F.lit(level - 1), F.lit(0))
+            current = F.zip_with(F.slice(previous, 1, count), F.slice(tokens, level, count),
+                                 lambda a, b: F.concat(a, F.lit(" "), b))
+            return bind(current, lambda grams: build(
+                level + 1, grams, done + ([grams] if level >= min_n else [])))
+
+        return build(2, tokens, [tokens] if min_n <= 1 else [])
+
+    return bind(term_tokens(clean, min_length), grams_from)

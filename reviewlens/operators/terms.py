@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import CleaningDictionary, clean_text, ngram_terms
+from reviewlens.session import stage_table
 
 DEFAULT_MIN_DF = 5
 MAX_N = 3
+# Marker counted once per document next to its terms; never a term itself,
+# since every term holds at least one token of two or more characters.
+DOCUMENTS = ""
 # Relative standard deviation of the distinct-term sketch.
 TERM_SKETCH_RSD = 0.01
 
@@ -52,53 +56,86 @@ def document_terms(docs: DataFrame, max_n: int = MAX_N, keep: tuple[str, ...] =
                        .alias("term"))
 
 
+def term_frequencies(docs: DataFrame, max_n: int = MAX_N, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(*keep, term, doc_freq), plus one row per ``keep`` group whose term is
+    ``DOCUMENTS`` and whose doc_freq is the number of documents.
+
+    Every document contributes the marker once besides its distinct terms, so
+    the document count comes out of the same aggregation as the term counts
+    and the documents are cleaned and tokenised once.
+    """
+    marked = F.concat(F.array_distinct(ngram_terms(F.col("clean"), max_n)),
+                      F.array(F.lit(DOCUMENTS)))
+    return (docs.select(*keep, F.explode(marked).alias("term"))
+            .groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("doc_freq")))
+
+
+def _with_totals(freq: DataFrame, keep: tuple[str, ...], min_df: int = 1) -> DataFrame:
+    """Term rows with doc_freq >= ``min_df`` joined to their group's document count.
+
+    ``freq`` is written once to a table in the session's shared checkpoint
+    folder, so the documents are scanned, deduplicated and tokenised once
+    even though the totals and the term rows both read it.
+    """
+    freq = stage_table(freq, "term-frequencies")
+    is_total = F.col("term") == DOCUMENTS
+    totals = freq.groupBy(*keep).agg(F.max(F.when(is_total, F.col("doc_freq"))).alias("n_docs"))
+    rows = freq.where(F.when(is_total, F.lit(False)).otherwise(F.col("doc_freq") >= min_df))
+    if keep:
+        return rows.join(totals, list(keep), "inner")
+    # One total row: an equi-join on a constant key attaches it to every term.
+    return (rows.withColumn("_all", F.lit(0))
+            .join(totals.withColumn("_all", F.lit(0)), "_all", "inner").drop("_all"))
+
+
+def _idf(n_docs: str = "n_docs", doc_freq: str = "doc_freq"):
+    return (F.log((F.lit(1) + F.col(n_docs)) / (F.lit(1) + F.col(doc_freq))) + F.lit(1.0)
+            ).cast("double")
+
+
 def tfidf_vocabulary(docs: DataFrame, min_df: int = DEFAULT_MIN_DF,
                      max_n: int = MAX_N) -> DataFrame:
     """Terms in at least ``min_df`` documents, with doc_freq and smoothed IDF.
 
-    idf = ln((1 + N) / (1 + doc_freq)) + 1, N the number of documents. N is a
-    scalar subquery, so the document count and the term counts are planned
-    together without a driver round trip.
+    idf = ln((1 + N) / (1 + doc_freq)) + 1, N the number of documents.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).scalar()
-    freq = (document_terms(docs, max_n).groupBy("term")
-            .agg(F.count(F.lit(1)).alias("doc_freq"))
-            .where(F.col("doc_freq") >= min_df))
-    idf = F.log((F.lit(1) + n_docs) / (F.lit(1) + F.col("doc_freq"))) + F.lit(1.0)
-    return freq.select("term", F.col("doc_freq").cast("bigint"), idf.cast("double").alias("idf"))
+    freq = term_frequencies(docs, max_n)
+    kept = _with_totals(freq, (), min_df)
+    return kept.select("term", F.col("doc_freq").cast("bigint"), _idf().alias("idf"))
 
 
 def tfidf_vocabulary_by_group(docs: DataFrame, group: str, min_df: int = DEFAULT_MIN_DF,
                               max_n: int = MAX_N) -> DataFrame:
     """As :func:`tfidf_vocabulary`, computed separately within each ``group``."""
-    n_docs = docs.groupBy(group).agg(F.count(F.lit(1)).alias("n_docs"))
-    freq = (document_terms(docs, max_n, keep=(group,)).groupBy(group, "term")
-            .agg(F.count(F.lit(1)).alias("doc_freq"))
-            .where(F.col("doc_freq") >= min_df))
-    joined = freq.join(n_docs, group, "inner")
-    idf = F.log((F.lit(1) + F.col("n_docs")) / (F.lit(1) + F.col("doc_freq"))) + F.lit(1.0)
-    return joined.select(group, "term", F.col("doc_freq").cast("bigint"),
-                         idf.cast("double").alias("idf"))
+    freq = term_frequencies(docs, max_n, keep=(group,))
+    kept = _with_totals(freq, (group,), min_df)
+    return kept.select(group, "term", F.col("doc_freq").cast("bigint"), _idf().alias("idf"))
 
 
 def vocabulary_size(docs: DataFrame, min_df: int = DEFAULT_MIN_DF, max_n: int = MAX_N) -> DataFrame:
     """One row: documents = N and terms = kept vocabulary size."""
-    terms = tfidf_vocabulary(docs, min_df, max_n).agg(F.count(F.lit(1)).alias("terms")).scalar()
-    return docs.agg(F.count(F.lit(1)).cast("bigint").alias("documents")).select(
-        "documents", terms.cast("bigint").alias("terms"))
+    freq = term_frequencies(docs, max_n)
+    is_total = F.col("term") == DOCUMENTS
+    return freq.agg(
+        F.coalesce(F.max(F.when(is_total, F.col("doc_freq"))), F.lit(0)).cast("bigint")
+        .alias("documents"),
+        F.count_if(~is_total & (F.col("doc_freq") >= min_df)).cast("bigint").alias("terms"))
 
 
 def approx_vocabulary_size(docs: DataFrame, max_n: int = MAX_N,
                            rsd: float = TERM_SKETCH_RSD) -> DataFrame:
     """Exact document count and a HyperLogLog++ estimate of distinct terms.
 
-    Each task folds its terms into one sketch; no term-level shuffle happens.
+    One pass: each task counts its documents and folds its terms into one
+    sketch; no term-level shuffle happens.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).scalar()
-    terms = docs.select(F.explode(ngram_terms(F.col("clean"), max_n)).alias("term"))
-    estimate = terms.agg(F.approx_count_distinct("term", rsd).alias("estimate"))
-    return estimate.select(n_docs.cast("bigint").alias("documents"),
-                           F.col("estimate").cast("double").alias("distinct_terms_estimate"))
+    marked = F.concat(ngram_terms(F.col("clean"), max_n), F.array(F.lit(DOCUMENTS)))
+    terms = docs.select(F.explode(marked).alias("term"))
+    is_total = F.col("term") == DOCUMENTS
+    return terms.agg(
+        F.count_if(is_total).cast("bigint").alias("documents"),
+        F.approx_count_distinct(F.when(~is_total, F.col("term")), rsd).cast("double")
+        .alias("distinct_terms_estimate"))
 
 
 def frequent_terms(docs: DataFrame, min_share: float = 0.01, max_n: int = MAX_N) -> DataFrame:
@@ -107,9 +144,8 @@ def frequent_terms(docs: DataFrame, min_share: float = 0.01, max_n: int = MAX_N)
     Counting combines map-side, so it stays one row per term and task however
     frequent a term is; the result is exact and hence within any tolerance.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).scalar()
-    freq = document_terms(docs, max_n).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    return (freq.where(F.col("doc_freq") >= F.lit(min_share) * n_docs)
+    freq = _with_totals(term_frequencies(docs, max_n), ())
+    return (freq.where(F.col("doc_freq") >= F.lit(min_share) * F.col("n_docs"))
             .select("term", F.col("doc_freq").cast("double").alias("doc_freq_estimate")))
 
 
