@@ -151,6 +151,22 @@ def exact_mean_score(counted: Column) -> Column:
     return F.try_divide(F.sum(score).cast("double"), F.count(score).cast("double"))
 
 
+def top_themes_by_class(rows: DataFrame, group: str, k: int = TOP_THEMES,
+                        classes: tuple[str, ...] = (DRIVER, PAIN_POINT)) -> DataFrame:
+    """Per ``group`` and rating class, the ``k`` most mentioned themes.
+
+    One aggregation counts every class at once and one window ranks within
+    (group, class), so the input is read once for all classes.
+    """
+    counts = (rows.where(F.col("theme_type").isin(list(classes)))
+              .groupBy(group, "theme_type", "theme")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("mentions")))
+    order = Window.partitionBy(group, "theme_type").orderBy(F.col("mentions").desc(),
+                                                            F.col("theme").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(group, "theme_type", F.col("rank").cast("int"), "theme", "mentions")
+
+
 def bank_monthly_scorecard(view: DataFrame) -> DataFrame:
     dated = view.where(F.col("review_date").isNotNull())
     score = F.col("sentiment_score")

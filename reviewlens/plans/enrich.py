@@ -92,9 +92,7 @@ def feed_drivers_pain_points(spark: SparkSession, root: str, k: int = insights.T
                                   dictionary(spark, root), ["bank", "rating"])
     rows = tagged.select("bank", F.explode("themes").alias("theme"),
                          themes.rating_class(F.col("rating")).alias("theme_type"))
-    parts = [insights.top_themes(rows, kind, k, group="bank").withColumn("theme_type", F.lit(kind))
-             for kind in (themes.DRIVER, themes.PAIN_POINT)]
-    return parts[0].unionByName(parts[1]).select("bank", "theme_type", "rank", "theme", "mentions")
+    return insights.top_themes_by_class(rows, "bank", k)
 
 
 def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
