@@ -48,8 +48,16 @@ class ThemeRules:
             rules.append(ThemeRule(int(row.position), row.theme, keywords))
         if total > max_keywords:
             raise ValueError(f"theme_rules hold more than {max_keywords} keywords")
+        cls.check_names(rule.theme for rule in rules)
         return cls(tuple(rules), fallback)
 
+    @staticmethod
+    def check_names(names) -> None:
+        """Refuse theme names holding a comma: stored theme lists are split on commas."""
+        bad = [name for name in names if name is None or "," in name]
+        if bad:
+            raise ValueError(f"theme names must be non-null and free of commas: {bad}")
+
     @classmethod
     def from_mapping(cls, mapping: dict[str, list[str]],
                      fallback: str = FALLBACK_THEME) -> "ThemeRules":

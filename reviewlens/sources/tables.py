@@ -27,3 +27,11 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_landed_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed store records in ``fmt`` ('parquet' or 'json' lines) with the feed schema."""
+    reader = spark.read.schema(schemas.REVIEW_FEED)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    return reader.format(fmt).load(path)

@@ -34,3 +34,19 @@ def test_append_continues_keys(spark, medium):
 def test_summary_adds_up(spark, odd):
     s = load.load_summary(spark, odd).first()
     assert s.inserted + s.rejected == s.total
+
+
+def test_bank_column_is_chosen_per_table(spark):
+    from reviewlens.operators.warehouse import pick_bank_column
+    df = spark.createDataFrame([("x", "y")], "app_name string, bank_name string")
+    assert pick_bank_column(df) == "app_name"
+
+
+def test_json_landing_reads_with_feed_schema(spark, small, tmp_path):
+    from reviewlens.sources.tables import read_landed_feed, read_table
+    feed = read_table(spark, small, "review_feed")
+    feed.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(
+        str(tmp_path / "landed"))
+    back = read_landed_feed(spark, str(tmp_path / "landed"), "json")
+    assert back.schema == feed.schema
+    assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
