@@ -68,12 +68,16 @@ def clean_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_clean_job(spark: SparkSession, root: str, clean_path: str, csv_path: str) -> dict:
-    """The cleaning job: report the missing-cell share, overwrite the clean
-    table (Parquet) and its header CSV. Returns the reported figures."""
+    """The cleaning job: report the missing-cell share, write the clean table
+    (Parquet) and its header CSV as new folders. Returns the reported figures.
+
+    The output folders must not exist yet: a job never removes data it did
+    not write itself, so replacing a table means writing a new folder.
+    """
     t = tables(spark, root)
     missing = quality.feed_missing_cells(t.review_feed, t.bank_apps).first().asDict()
     clean = clean_table(spark, root)
-    clean.write.mode("overwrite").parquet(clean_path)
+    clean.write.mode("errorifexists").parquet(clean_path)
     stored = spark.read.schema(schemas.CLEAN_REVIEWS).parquet(clean_path)
     write_csv(stored, csv_path)
     return {"missing": missing, "rows": stored.count()}

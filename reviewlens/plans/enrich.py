@@ -127,7 +127,7 @@ def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
     write_csv(clean_table(spark, root), clean_csv)
     clean = read_csv(spark, clean_csv, schemas.CLEAN_REVIEWS)
     enriched_parquet = f"{work_dir}/enriched_parquet"
-    enriched_reviews(spark, clean, root, backend, placeholders).write.mode("overwrite") \
+    enriched_reviews(spark, clean, root, backend, placeholders).write.mode("errorifexists") \
         .parquet(enriched_parquet)
     enriched = spark.read.schema(schemas.ENRICHED_REVIEWS).parquet(enriched_parquet)
     enriched_path = f"{work_dir}/enriched_csv"
@@ -137,7 +137,7 @@ def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
         enriched.withColumn("rating", F.col("rating").cast("string"))
         .withColumn("sentiment_score", F.col("sentiment_score").cast("string")))
     means_path = f"{work_dir}/mean_sentiment"
-    means.write.mode("overwrite").parquet(means_path)
+    means.write.mode("errorifexists").parquet(means_path)
     docs = terms.documents(clean, dictionary(spark, root), "review")
     size = terms.vocabulary_size(docs).first().asDict()
     return {"enriched_path": enriched_path, "coverage": coverage, "mean_sentiment_path": means_path,

@@ -123,12 +123,12 @@ def run_report_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     chart reads them back, so the facts are scanned and joined once.
     """
     joined_path = f"{out_dir}/_view"
-    view(spark, root).write.mode("overwrite").parquet(joined_path)
+    view(spark, root).write.mode("errorifexists").parquet(joined_path)
     joined = spark.read.parquet(joined_path)
     if joined.isEmpty():
         raise EmptyReviewView("no stored review joins a known bank")
     exploded_path = f"{out_dir}/_exploded"
-    themes.explode_themes(joined).write.mode("overwrite").parquet(exploded_path)
+    themes.explode_themes(joined).write.mode("errorifexists").parquet(exploded_path)
     pieces = spark.read.parquet(exploded_path)
     charts = {
         "sentiment_counts": insights.sentiment_counts(joined),
@@ -139,9 +139,9 @@ def run_report_job(spark: SparkSession, root: str, out_dir: str) -> dict:
         "rating_axis_range": insights.rating_axis_range(joined),
     }
     for name, chart in charts.items():
-        chart.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        chart.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     best_worst = insights.best_worst_bank(joined).first().asDict()
     insights_path = f"{out_dir}/bank_insights"
-    insights.bank_insights(joined, pieces).write.mode("overwrite").parquet(insights_path)
+    insights.bank_insights(joined, pieces).write.mode("errorifexists").parquet(insights_path)
     return {"insights": spark.read.parquet(insights_path), "best_worst": best_worst,
             "charts": {name: f"{out_dir}/{name}" for name in charts}}

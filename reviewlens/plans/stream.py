@@ -34,7 +34,8 @@ def stream_monthly_rating_by_bank(spark: SparkSession, root: str) -> DataFrame:
     _run(streams.start_monthly_rating(spark, root,
                                       tables(spark, root).bank_apps, result,
                                       f"{work}/checkpoint", file_filter=FEED_FILES))
-    return spark.read.parquet(result).select("bank", "month", "reviews", "avg_rating")
+    return streams.read_monthly_rating(spark, result).select("bank", "month", "reviews",
+                                                             "avg_rating")
 
 
 def stream_theme_tagging(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,8 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as header CSV files under ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as header CSV files into the new folder ``path`` (or append with mode)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
@@ -48,6 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def write_renamed_csv(df: DataFrame, path: str, header: list[str], mode: str = "overwrite") -> None:
+def write_renamed_csv(df: DataFrame, path: str, header: list[str],
+                      mode: str = "errorifexists") -> None:
     """Write ``df`` with its columns renamed to ``header`` (which may hold any characters)."""
     write_csv(df.toDF(*header), path, mode)

@@ -8,6 +8,8 @@ with incremental checkpoints to shared storage instead of executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,8 @@ from reviewlens.operators.dims import bounded_broadcast
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 CLEAN_KEYS = ["review", "rating", "posted_at", "bank"]
+# One row per published micro-batch result of the monthly rating job.
+COMMITS_SCHEMA = "batch_id bigint, path string"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -94,16 +98,21 @@ def start_monthly_rating(spark: SparkSession, feed_path: str, apps: DataFrame, r
                          file_filter: str | None = None) -> StreamingQuery:
     """Keep the bank-month table at ``result_path`` current.
 
-    The aggregate state lives in the checkpoint; each micro-batch rewrites the
-    whole result (one row per bank and month, a small table), so a late row
-    updates its posting month whenever it arrives. A batch re-run after a
-    restart rewrites the same table, so a restart cannot count a row twice.
+    The aggregate state lives in the checkpoint. Each micro-batch writes the
+    whole result (one row per bank and month, a small table) as a new folder
+    and then records it in a commit table, so a late row updates its posting
+    month whenever it arrives, a batch re-run after a restart only adds an
+    equal copy, and nothing written earlier is removed. Read the current
+    table with :func:`read_monthly_rating`.
     """
     use_rocksdb_state(spark)
     clean = clean_stream(read_feed_stream(spark, feed_path, max_files_per_trigger, file_filter), apps)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        attempt = f"{result_path}/batches/{batch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.parquet(attempt)
+        batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA) \
+            .write.mode("append").parquet(f"{result_path}/commits")
 
     writer = (monthly_rating_stream(clean).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(publish))
@@ -111,6 +120,16 @@ def start_monthly_rating(spark: SparkSession, feed_path: str, apps: DataFrame, r
     return writer.start()
 
 
+def read_monthly_rating(spark: SparkSession, result_path: str) -> DataFrame:
+    """The bank-month table of the latest committed micro-batch."""
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{result_path}/commits")
+    latest = commits.orderBy(F.col("batch_id").desc()).first()
+    if latest is None:
+        return spark.createDataFrame([], "bank string, month string, reviews bigint, "
+                                         "avg_rating double")
+    return spark.read.parquet(latest.path)
+
+
 def theme_stream(feed: DataFrame, rules: ThemeRules, dictionary: CleaningDictionary) -> DataFrame:
     """Theme tags of each newly landed ingest_id; replays of a seen id are skipped."""
     records = feed.select("ingest_id", "content").dropDuplicates(["ingest_id"])

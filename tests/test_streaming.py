@@ -51,7 +51,8 @@ def test_monthly_rating_stream_matches_batch(spark, small, tmp_path):
     result = str(tmp_path / "result")
     streams.start_monthly_rating(spark, str(landing), apps, result, str(tmp_path / "cp"),
                                  max_files_per_trigger=1).awaitTermination()
-    got = {(r.bank, r.month): (r.reviews, r.avg_rating) for r in spark.read.parquet(result).collect()}
+    got = {(r.bank, r.month): (r.reviews, r.avg_rating)
+           for r in streams.read_monthly_rating(spark, result).collect()}
     clean = collect.clean_reviews(spark, small)
     want = {(r.bank, r.month): (r.n, r.a) for r in clean.groupBy(
         "bank", F.substring("date", 1, 7).alias("month")).agg(
