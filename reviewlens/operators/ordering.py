@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.dims import bounded_broadcast
+from reviewlens.session import stage_table
+
 BLOCK_ROWS = 1 << 20
 
 
@@ -25,25 +28,29 @@ def ordered_positions(df: DataFrame, group_order: Column, unique_col: str,
 
     ``group_order`` must be a non-null orderable expression (the leading sort
     key); ``unique_col`` a non-null column unique across ``df``. The per-group
-    and per-block tables have about N / block_rows + groups rows; Spark's
-    adaptive execution broadcasts them when their measured size is small.
+    and per-block tables (about N / block_rows + groups rows) are staged as
+    tables in the shared checkpoint folder, then broadcast only after a
+    bounded count shows they are small; otherwise they join by a shuffle.
     """
     keyed = df.withColumn("_g", group_order)
     stats = keyed.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"), F.min(unique_col).alias("_lo"),
         F.max(unique_col).alias("_hi"))
     splits = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-    stats = stats.select("_g", "_lo", F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / splits)).alias("_width"))
-    blocked = keyed.join(stats, "_g", "inner").withColumn(
+    stats = stage_table(stats.select("_g", "_lo", F.greatest(
+        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / splits)).alias("_width")),
+        "ordering-groups")
+    blocked = keyed.join(bounded_broadcast(stats), "_g", "inner").withColumn(
         "_b", F.floor((F.col(unique_col) - F.col("_lo")) / F.col("_width")))
     sizes = blocked.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_g", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_g", "_b", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                          .alias("_start"))
+    starts = stage_table(sizes.select("_g", "_b", F.coalesce(F.sum("_size").over(before),
+                                                             F.lit(0)).alias("_start")),
+                         "ordering-blocks")
     within = F.row_number().over(Window.partitionBy("_g", "_b").orderBy(unique_col))
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = blocked.withColumn("_within", within).join(starts, ["_g", "_b"], "inner")
+    numbered = blocked.withColumn("_within", within).join(bounded_broadcast(starts),
+                                                          ["_g", "_b"], "inner")
     position = (F.col("_start") + F.col("_within") + offset_col).cast("bigint")
     return numbered.withColumn(position_col, position).drop(
         "_g", "_b", "_lo", "_width", "_within", "_start")
