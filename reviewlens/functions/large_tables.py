@@ -1,0 +1,80 @@
+"""Slow paths for reference tables too large to compile into expressions.
+
+Small stop-word lists, lemma tables and keyword rules become literal
+expressions (see ``functions.text`` and ``functions.rules``). Past a size
+bound the same lookups run in Arrow-batched Pandas UDFs: the table travels
+once with the function, is rebuilt once per Python worker, and gives exactly
+the same result as the native path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_WORKER_CACHE: dict[str, object] = {}
+
+
+def token_lookup(tokens: Column, stop_words: tuple[str, ...],
+                 lemmas: tuple[tuple[str, str], ...], key: str) -> Column:
+    """Drop stop words and replace forms by lemmas in an array<string> column."""
+    stops = frozenset(stop_words)
+    table = dict(lemmas)
+
+    @F.pandas_udf("array<string>")
+    def lookup(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([None if row is None else
+                             [table.get(t, t) for t in row if t not in stops]
+                             for row in batch])
+
+    return lookup(tokens)
+
+
+def keyword_themes(clean: Column, rules: list[tuple[str, tuple[str, ...]]], fallback: str,
+                   key: str) -> Column:
+    """Themes (in rule order) whose keywords occur in ``clean`` as substrings.
+
+    One Aho-Corasick automaton over all keywords finds every occurrence in a
+    single scan of each text, however many rules there are.
+    """
+    themes = [theme for theme, _ in rules]
+
+    def automaton():
+        built = _WORKER_CACHE.get(key)
+        if built is None:
+            import ahocorasick
+            built = ahocorasick.Automaton()
+            by_keyword: dict[str, set[int]] = {}
+            for index, (_, words) in enumerate(rules):
+                for word in words:
+                    by_keyword.setdefault(word, set()).add(index)
+            for word, indexes in by_keyword.items():
+                if word:
+                    built.add_word(word, frozenset(indexes))
+            built.make_automaton()
+            empty = frozenset(i for i, (_, words) in enumerate(rules) if "" in words)
+            built = (built, empty, len(by_keyword) > 0)
+            _WORKER_CACHE[key] = built
+        return built
+
+    @F.pandas_udf("array<string>")
+    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine, empty_hits, has_words = automaton()
+        for batch in batches:
+            out = []
+            for text in batch:
+                if not text:
+                    out.append([fallback])
+                    continue
+                hits = set(empty_hits)
+                if has_words and len(machine) > 0:
+                    for _, indexes in machine.iter(text):
+                        hits |= indexes
+                out.append([themes[i] for i in sorted(hits)] or [fallback])
+            yield pd.Series(out)
+
+    return tag(clean)

@@ -15,12 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
+from reviewlens.functions.large_tables import keyword_themes
 
 from reviewlens.functions.text import collect_bounded
 
 FALLBACK_THEME = "General/Other"
 THEME_SEPARATOR = ", "
-MAX_RULE_KEYWORDS = 10_000
+# Rule sets with more keywords than this match through one Aho-Corasick
+# automaton in a Pandas UDF instead of literal ``contains`` tests.
+MAX_INLINE_KEYWORDS = 2_000
+# Rules are held in memory on every worker; refuse larger rule sets.
+MAX_RULE_KEYWORDS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,8 @@ class ThemeRule:
 class ThemeRules:
     rules: tuple[ThemeRule, ...]
     fallback: str = FALLBACK_THEME
+    # Larger rule sets match in a Pandas UDF (Aho-Corasick) instead of literals.
+    inline_limit: int = MAX_INLINE_KEYWORDS
 
     @classmethod
     def from_table(cls, theme_rules: DataFrame, fallback: str = FALLBACK_THEME,
@@ -74,10 +81,21 @@ class ThemeRules:
             cond = hit if cond is None else (cond | hit)
         return cond
 
+    @property
+    def keyword_count(self) -> int:
+        return sum(len(rule.keywords) for rule in self.rules)
+
+    @property
+    def inline(self) -> bool:
+        return self.keyword_count <= self.inline_limit
+
     def themes(self, clean: Column) -> Column:
         """Applying themes in rule order, or [fallback] when none applies."""
         if not self.rules:
             return F.array(F.lit(self.fallback))
+        if not self.inline:
+            return keyword_themes(clean, [(r.theme, r.keywords) for r in self.rules],
+                                  self.fallback, key=f"rules-{hash(self)}")
         fallback = F.array(F.lit(self.fallback))
 
         def tag(text: Column) -> Column:

@@ -28,8 +28,12 @@ def rating_class(rating: Column, high: int = HIGH_RATING, low: int = LOW_RATING)
 
 def theme_columns(clean: Column, rules: ThemeRules) -> tuple[Column, Column]:
     """(themes array, ', '-joined text) of already cleaned text."""
-    themes = bind(clean, lambda c: F.when(c == "", F.array(F.lit(rules.fallback)))
-                  .otherwise(rules.themes(c)))
+    if not rules.inline:
+        # The keyword UDF handles empty text itself and cannot run inside a lambda.
+        themes = rules.themes(clean)
+    else:
+        themes = bind(clean, lambda c: F.when(c == "", F.array(F.lit(rules.fallback)))
+                      .otherwise(rules.themes(c)))
     return themes, join_themes(themes)
 
 
