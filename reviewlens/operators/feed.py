@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.strings import is_blank
 from reviewlens.operators.dims import bounded_broadcast
 
 DEFAULT_LANG = "en"
@@ -136,7 +135,3 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     for other in feeds[1:]:
         result = result.unionByName(other)
     return result
-
-
-def blank_flag(column: str = "review"):
-    return is_blank(F.col(column))

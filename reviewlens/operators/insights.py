@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.dims import bounded_broadcast
 from reviewlens.operators.ordering import ordered_positions
-from reviewlens.operators.themes import DRIVER, NEUTRAL, PAIN_POINT, rating_class
+from reviewlens.operators.themes import DRIVER, NEUTRAL, PAIN_POINT
 
 UNSCORED = "UNSCORED"
 TOP_THEMES = 3
@@ -238,7 +238,3 @@ def bank_insights(view: DataFrame, exploded: DataFrame, k: int = TOP_THEMES) ->
             .join(ranked_list(PAIN_POINT, "pain_points"), "bank_name", "left")
             .select("bank_name", F.coalesce("drivers", empty).alias("drivers"),
                     F.coalesce("pain_points", empty).alias("pain_points"), "avg_rating"))
-
-
-def classify(df: DataFrame, rating_col: str = "rating") -> DataFrame:
-    return df.withColumn("theme_type", rating_class(F.col(rating_col)))
