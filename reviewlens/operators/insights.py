@@ -50,6 +50,14 @@ def reviews_by_date(view: DataFrame) -> DataFrame:
     return positioned.select("position", "review_id", "bank_name", "review_date", "rating")
 
 
+def fetch_by_date(view: DataFrame) -> DataFrame:
+    """The joined reviews sorted by date, undated last, for readers that want rows in order.
+
+    A distributed range-partitioned sort; aggregate reports never need it.
+    """
+    return view.orderBy(F.col("review_date").asc_nulls_last(), F.col("review_id"))
+
+
 def banks_with_reviews(view: DataFrame) -> DataFrame:
     return view.select("bank_name").distinct()
 
@@ -106,10 +114,17 @@ def theme_impact(exploded: DataFrame) -> DataFrame:
 
 
 def top_impact_themes(exploded: DataFrame, k: int = TOP_IMPACT) -> DataFrame:
-    order = Window.orderBy(F.col("total_impact").desc(), F.col("theme").asc())
-    ranked = theme_impact(exploded).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select(
-        F.col("rank").cast("int"), "theme", "driver", "pain_point", "total_impact")
+    """The ``k`` themes with the most driver plus pain-point mentions, ranked.
+
+    A distributed top-k (each partition keeps its best ``k``) picks the rows
+    first, so only ``k`` rows reach the ranking window, however many distinct
+    themes the stored text holds.
+    """
+    keys = [F.col("total_impact").desc(), F.col("theme").asc()]
+    best = theme_impact(exploded).orderBy(*keys).limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*keys)))
+    return ranked.select(F.col("rank").cast("int"), "theme", "driver", "pain_point",
+                         "total_impact")
 
 
 def monthly_rating_trend(view: DataFrame) -> DataFrame:

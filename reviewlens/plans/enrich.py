@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
@@ -16,6 +17,8 @@ from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
 # library, so the native lexicon backend is named explicitly here; pass a
 # ModelBackend to the operators to score with a real classifier.
 DEFAULT_BACKEND = LexiconBackend()
+# Themes of every row when the text-cleaning tables cannot be read and placeholders are on.
+THEMES_FAILED = "NLP_FAILED"
 
 
 def score_sentiment(spark: SparkSession, root: str,
@@ -98,11 +101,21 @@ def feed_drivers_pain_points(spark: SparkSession, root: str, k: int = insights.T
 def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
                      backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
                      placeholders: bool = False) -> DataFrame:
-    """Clean rows (as read back from CSV) with sentiment and themes; source dropped."""
+    """Clean rows (as read back from CSV) with sentiment and themes; source dropped.
+
+    If the cleaning dictionary or theme rules cannot be read, the job fails,
+    unless placeholders are requested: then every row's themes are
+    NLP_FAILED, as the sentiment placeholders are FAILED.
+    """
     scored = sentiment.score_texts(clean, "review", backend, placeholders)
-    tagged = themes.assign_themes(
-        scored, "review", rules(spark, root), dictionary(spark, root),
-        ["review", "bank", "rating", "date", "sentiment_label", "sentiment_score"])
+    keep = ["review", "bank", "rating", "date", "sentiment_label", "sentiment_score"]
+    try:
+        theme_rules, cleaning = rules(spark, root), dictionary(spark, root)
+    except (AnalysisException, ValueError):
+        if not placeholders:
+            raise
+        return scored.select(*keep, F.lit(THEMES_FAILED).alias("identified_themes"))
+    tagged = themes.assign_themes(scored, "review", theme_rules, cleaning, keep)
     return tagged.select("review", "bank", "rating", "date", "sentiment_label",
                          "sentiment_score", "identified_themes")
 

@@ -77,3 +77,22 @@ def test_enrich_job_reports(spark, small, tmp_path):
     header = spark.read.option("header", "true").csv(out["enriched_path"]).columns
     assert header == ["review", "bank", "rating", "date", "sentiment_label", "sentiment_score",
                       "identified_theme(s)"]
+
+
+def test_missing_text_tables_give_theme_placeholders(spark, small, tmp_path):
+    import shutil
+
+    from reviewlens import schemas
+    from reviewlens.plans import enrich as enrich_plans
+
+    # A copy of the tables folder without the theme rules, made for this test.
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in ("review_feed", "bank_apps", "stop_words", "lemma_forms"):
+        shutil.copy(f"{small}/{name}.parquet", root / f"{name}.parquet")
+    clean = spark.createDataFrame([("good app", 5, "2024-01-01", "B", "Google Play")],
+                                  schemas.CLEAN_REVIEWS)
+    with pytest.raises(Exception):
+        enrich_plans.enriched_reviews(spark, clean, str(root)).collect()
+    rows = enrich_plans.enriched_reviews(spark, clean, str(root), placeholders=True).collect()
+    assert [r.identified_themes for r in rows] == ["NLP_FAILED"]
