@@ -78,3 +78,44 @@ def keyword_themes(clean: Column, rules: list[tuple[str, tuple[str, ...]]], fall
             yield pd.Series(out)
 
     return tag(clean)
+
+
+def keyword_matches(clean: Column, entries: list[tuple[int, str, str]], key: str) -> Column:
+    """Indexes into ``entries`` (position, theme, keyword) whose keyword occurs in ``clean``.
+
+    Each matching entry is listed once per text, from one Aho-Corasick scan.
+    """
+
+    def automaton():
+        built = _WORKER_CACHE.get(key)
+        if built is None:
+            import ahocorasick
+            built = ahocorasick.Automaton()
+            by_keyword: dict[str, list[int]] = {}
+            for index, (_, _, word) in enumerate(entries):
+                by_keyword.setdefault(word, []).append(index)
+            for word, indexes in by_keyword.items():
+                if word:
+                    built.add_word(word, tuple(indexes))
+            built.make_automaton()
+            built = (built, tuple(by_keyword.get("", ())), len(built) > 0)
+            _WORKER_CACHE[key] = built
+        return built
+
+    @F.pandas_udf("array<int>")
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine, empty_hits, has_words = automaton()
+        for batch in batches:
+            out = []
+            for text in batch:
+                if text is None:
+                    out.append([])
+                    continue
+                hits = set(empty_hits)
+                if has_words:
+                    for _, indexes in machine.iter(text):
+                        hits.update(indexes)
+                out.append(sorted(hits))
+            yield pd.Series(out)
+
+    return match(clean)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
+from reviewlens.functions.large_tables import keyword_matches
 from reviewlens.functions.rules import ThemeRules, join_themes
 from reviewlens.functions.strings import strip_ws
 from reviewlens.functions.text import CleaningDictionary, clean_text
@@ -78,9 +79,11 @@ def keyword_hits(clean_docs: DataFrame, rules: ThemeRules, clean_col: str = "cle
     """
     entries = [(rule.position, rule.theme, keyword)
                for rule in rules.rules for keyword in dict.fromkeys(rule.keywords)]
+    schema = "position bigint, theme string, keyword string, reviews bigint"
     if not entries:
-        schema = "position bigint, theme string, keyword string, reviews bigint"
         return clean_docs.sparkSession.createDataFrame([], schema)
+    if not rules.inline:
+        return _keyword_hits_by_scan(clean_docs, entries, clean_col, rules)
     clean = F.col(clean_col)
     counts = clean_docs.agg(*[F.count_if(clean.contains(keyword)).alias(f"k{i}")
                               for i, (_, _, keyword) in enumerate(entries)])
@@ -89,3 +92,23 @@ def keyword_hits(clean_docs: DataFrame, rules: ThemeRules, clean_col: str = "cle
                               F.col(f"k{i}").cast("bigint").alias("reviews"))
                      for i, (position, theme, keyword) in enumerate(entries)])
     return counts.select(F.inline(rows))
+
+
+def _keyword_hits_by_scan(clean_docs: DataFrame, entries: list[tuple[int, str, str]],
+                          clean_col: str, rules: ThemeRules) -> DataFrame:
+    """Keyword hit counts for rule sets too large for one wide aggregation.
+
+    Each document lists the keywords it contains (one Aho-Corasick scan),
+    the (document, keyword) pairs are counted per keyword with map-side
+    combining, and keywords that never match are added with 0.
+    """
+    spark = clean_docs.sparkSession
+    hits = clean_docs.select(F.explode(keyword_matches(
+        F.col(clean_col), entries, key=f"keyword-hits-{hash(rules)}")).alias("entry"))
+    counts = hits.groupBy("entry").agg(F.count(F.lit(1)).alias("reviews"))
+    catalogue = spark.createDataFrame(
+        [(i, position, theme, keyword) for i, (position, theme, keyword) in enumerate(entries)],
+        "entry int, position bigint, theme string, keyword string")
+    return catalogue.join(counts, "entry", "left").select(
+        "position", "theme", "keyword", F.coalesce("reviews", F.lit(0)).cast("bigint")
+        .alias("reviews"))

@@ -179,3 +179,20 @@ def test_large_table_paths_match_native_paths(spark, root):
                     ["ingest_id", "clean"]).collect()}
 
     assert tagged(udf_dict, udf_rules) == tagged(native_dict, native_rules)
+
+
+def test_keyword_hits_scan_path_matches_wide_aggregation(spark, root):
+    import dataclasses
+
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators import themes as theme_ops
+    from reviewlens.plans.common import clean_table, dictionary, rules
+
+    native = rules(spark, root)
+    docs = clean_table(spark, root).select(
+        clean_text(F.col("review"), dictionary(spark, root)).alias("clean"))
+    wide = {tuple(r) for r in theme_ops.keyword_hits(docs, native).collect()}
+    scan = {tuple(r) for r in theme_ops.keyword_hits(
+        docs, dataclasses.replace(native, inline_limit=0)).collect()}
+    assert scan == wide
