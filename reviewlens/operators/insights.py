@@ -68,6 +68,10 @@ def theme_mentions_by_bank(exploded: DataFrame) -> DataFrame:
 
 
 def avg_rating_by_bank(view: DataFrame) -> DataFrame:
+    """Mean rating per bank ranked highest first (ties by name).
+
+    The ranking window sees one row per bank, a dimension-sized table.
+    """
     per_bank = view.groupBy("bank_name").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"),
                                              F.avg("rating").cast("double").alias("avg_rating"))
     order = Window.orderBy(F.col("avg_rating").desc(), F.col("bank_name").asc())
@@ -89,15 +93,19 @@ def _label_groups(view: DataFrame) -> DataFrame:
 
 
 def sentiment_counts(view: DataFrame) -> DataFrame:
+    """Reviews per label, largest first; the ranking window sees one row per label."""
     order = Window.orderBy(F.col("reviews").desc(), F.col("sentiment_label").asc())
     return _label_groups(view).withColumn("rank", F.row_number().over(order).cast("int"))
 
 
 def sentiment_share(view: DataFrame) -> DataFrame:
+    """Percentage of reviews per label, half-even to 2 places; null labels are UNSCORED."""
     groups = _label_groups(view)
-    total = F.sum("reviews").over(Window.partitionBy())
-    pct = F.bround(F.col("reviews") * F.lit(100.0) / total, 2)
-    return groups.select("sentiment_label", pct.alias("pct"))
+    total = groups.agg(F.sum("reviews").alias("_total")).withColumn("_all", F.lit(0))
+    # The one-row total joins every label group on a constant key.
+    joined = groups.withColumn("_all", F.lit(0)).join(total, "_all", "inner")
+    pct = F.bround(F.col("reviews") * F.lit(100.0) / F.col("_total"), 2)
+    return joined.select("sentiment_label", pct.alias("pct"))
 
 
 def rating_distribution(view: DataFrame) -> DataFrame:
