@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; larger ones shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
+# Dimension tables up to this many rows (a few tens of MB for the narrow key
+# columns joined here) are broadcast; larger ones shuffle.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
