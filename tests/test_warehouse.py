@@ -50,3 +50,25 @@ def test_json_landing_reads_with_feed_schema(spark, small, tmp_path):
     back = read_landed_feed(spark, str(tmp_path / "landed"), "json")
     assert back.schema == feed.schema
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+
+
+def test_hot_group_is_split_into_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.ordering import ordered_positions
+    # A third of the rows share one group key, as one date or bank might.
+    df = spark.range(0, 3000).select(
+        F.col("id").alias("key"), F.when(F.col("id") % 3 == 0, F.lit(0))
+        .otherwise(F.col("id") % 50 + 1).alias("grp"))
+    numbered = ordered_positions(df, F.col("grp"), "key", block_rows=50)
+    rows = sorted((r.grp, r.key, r.position) for r in numbered.collect())
+    assert [r[2] for r in rows] == list(range(1, 3001))
+
+
+def test_large_dimension_is_not_broadcast(spark):
+    from reviewlens.operators.dims import bounded_broadcast
+    small = spark.range(10)
+    large = spark.range(1000)
+    assert "broadcast" in str(bounded_broadcast(small, 100)._jdf.queryExecution().logical()).lower()
+    assert "broadcast" not in str(bounded_broadcast(large, 100)._jdf.queryExecution()
+                                  .logical()).lower()
