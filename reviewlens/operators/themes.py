@@ -39,12 +39,19 @@ def theme_columns(clean: Column, rules: ThemeRules) -> tuple[Column, Column]:
 
 
 def assign_themes(df: DataFrame, text_col: str, rules: ThemeRules,
-                  dictionary: CleaningDictionary, keep: list[str]) -> DataFrame:
-    """Clean ``text_col`` and tag it: adds ``themes`` and ``identified_themes``."""
+                  dictionary: CleaningDictionary, keep: list[str],
+                  clean_col: str | None = None) -> DataFrame:
+    """Clean ``text_col`` and tag it: adds ``themes`` and ``identified_themes``.
+
+    With ``clean_col`` the cleaned text is kept too, for later steps (such as
+    the vocabulary) that would otherwise clean the same text again.
+    """
     clean = clean_text(F.col(text_col), dictionary)
     cleaned = df.select(*keep, clean.alias("_clean"))
     themes, joined = theme_columns(F.col("_clean"), rules)
-    return cleaned.select(*keep, themes.alias("themes"), joined.alias("identified_themes"))
+    extra = [F.col("_clean").alias(clean_col)] if clean_col else []
+    return cleaned.select(*keep, themes.alias("themes"), joined.alias("identified_themes"),
+                          *extra)
 
 
 def split_theme_text(themes: Column) -> Column:

@@ -19,6 +19,8 @@ from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
 DEFAULT_BACKEND = LexiconBackend()
 # Themes of every row when the text-cleaning tables cannot be read and placeholders are on.
 THEMES_FAILED = "NLP_FAILED"
+# Column of the staged enriched rows that keeps the cleaned review text.
+CLEANED = "cleaned_review"
 
 
 def score_sentiment(spark: SparkSession, root: str,
@@ -89,7 +91,8 @@ def theme_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
     return themes.keyword_hits(docs, rules(spark, root))
 
 
-def feed_drivers_pain_points(spark: SparkSession, root: str, k: int = insights.TOP_THEMES) -> DataFrame:
+def feed_drivers_pain_points(spark: SparkSession, root: str,
+                             k: int = insights.TOP_THEMES) -> DataFrame:
     """Each bank's top driver and pain-point themes, straight from the landed feed."""
     tagged = themes.assign_themes(clean_table(spark, root), "review", rules(spark, root),
                                   dictionary(spark, root), ["bank", "rating"])
@@ -100,9 +103,11 @@ def feed_drivers_pain_points(spark: SparkSession, root: str, k: int = insights.T
 
 def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
                      backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
-                     placeholders: bool = False) -> DataFrame:
+                     placeholders: bool = False, clean_col: str | None = None) -> DataFrame:
     """Clean rows (as read back from CSV) with sentiment and themes; source dropped.
 
+    ``clean_col`` also keeps the cleaned review text under that name.
+
     If the cleaning dictionary or theme rules cannot be read, the job fails,
     unless placeholders are requested: then every row's themes are
     NLP_FAILED, as the sentiment placeholders are FAILED.
@@ -115,9 +120,10 @@ def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
         if not placeholders:
             raise
         return scored.select(*keep, F.lit(THEMES_FAILED).alias("identified_themes"))
-    tagged = themes.assign_themes(scored, "review", theme_rules, cleaning, keep)
+    tagged = themes.assign_themes(scored, "review", theme_rules, cleaning, keep, clean_col)
+    extra = [clean_col] if clean_col else []
     return tagged.select("review", "bank", "rating", "date", "sentiment_label",
-                         "sentiment_score", "identified_themes")
+                         "sentiment_score", "identified_themes", *extra)
 
 
 def enrich_reviews(spark: SparkSession, root: str,
@@ -140,8 +146,8 @@ def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
     write_csv(clean_table(spark, root), clean_csv)
     clean = read_csv(spark, clean_csv, schemas.CLEAN_REVIEWS)
     enriched_parquet = f"{work_dir}/enriched_parquet"
-    enriched_reviews(spark, clean, root, backend, placeholders).write.mode("errorifexists") \
-        .parquet(enriched_parquet)
+    enriched_reviews(spark, clean, root, backend, placeholders, clean_col=CLEANED) \
+        .write.mode("errorifexists").parquet(enriched_parquet)
     enriched = spark.read.schema(schemas.ENRICHED_REVIEWS).parquet(enriched_parquet)
     enriched_path = f"{work_dir}/enriched_csv"
     write_renamed_csv(enriched, enriched_path, schemas.ENRICHED_CSV_HEADER)
@@ -151,7 +157,11 @@ def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
         .withColumn("sentiment_score", F.col("sentiment_score").cast("string")))
     means_path = f"{work_dir}/mean_sentiment"
     means.write.mode("errorifexists").parquet(means_path)
-    docs = terms.documents(clean, dictionary(spark, root), "review")
-    size = terms.vocabulary_size(docs).first().asDict()
+    stored = spark.read.parquet(enriched_parquet)
+    size = None
+    if CLEANED in stored.columns:
+        # The vocabulary reuses the text cleaned for the themes.
+        docs = stored.select(F.col(CLEANED).alias("clean")).where(F.col("clean") != "")
+        size = terms.vocabulary_size(docs).first().asDict()
     return {"enriched_path": enriched_path, "coverage": coverage, "mean_sentiment_path": means_path,
             "vocabulary": size}

@@ -42,5 +42,6 @@ def stream_theme_tagging(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-themes")
     sink = f"{work}/themes"
     _run(streams.start_theme_tagging(spark, root, rules(spark, root),
-                                     dictionary(spark, root), sink, f"{work}/checkpoint", file_filter=FEED_FILES))
+                                     dictionary(spark, root), sink, f"{work}/checkpoint",
+                                     file_filter=FEED_FILES))
     return spark.read.parquet(sink).select("ingest_id", "themes", "identified_themes")
