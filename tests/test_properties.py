@@ -62,3 +62,31 @@ def test_every_handoff_row_loaded_or_rejected(spark, data):
     assert len(facts) + len(rejected) == len(data)
     assert sorted(f.review_id for f in facts) == list(range(1, len(facts) + 1))
     assert all(f.review_date is None for f in facts)
+
+
+# Generated review texts over letters, digits, marks, emoji, spaces and punctuation,
+# including Turkish dotted I, Greek capitals, full-width and decomposed letters.
+ALPHABET = list("abcXYZ éÉİıΣσςΟΔ5٣ '\t\n\r,.!?-_") + ["́", " ", "😀", "ｆ", "ß", "ǅ"]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=40)),
+                      min_size=1, max_size=30))
+def test_clean_text_matches_plain_python(spark, texts):
+    import regex
+
+    from reviewlens.functions.text import CleaningDictionary, clean_text
+
+    dictionary = CleaningDictionary(stop_words=("abc", "σ"), lemmas=(("xyz", "x"), ("éé", "e")))
+    runs = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+
+    def brute(text):
+        if text is None:
+            return ""
+        kept = [dict(dictionary.lemmas).get(r, r) for r in runs.findall(text.lower())
+                if not regex.search(r"\p{Nd}", r) and r not in dictionary.stop_words]
+        return " ".join(kept)
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(clean_text(df.t, dictionary)).collect()]
+    assert got == [brute(t) for t in texts]
