@@ -76,11 +76,21 @@ class ModelBackend:
     name: str = field(default="model")
 
 
-_WORKER_MODELS: dict[int, Classifier] = {}
+_WORKER_MODELS: dict[str, Classifier] = {}
 
 
-def _worker_model(loader: Callable[[], Classifier]) -> Classifier:
-    key = id(loader)
+def _loader_key(backend: ModelBackend) -> str:
+    """A key that names the same loader in every task a worker process runs.
+
+    The loader arrives unpickled in each task, so its object identity changes;
+    its qualified name and the backend name do not.
+    """
+    loader = backend.loader
+    return (f"{backend.name}:{getattr(loader, '__module__', '')}."
+            f"{getattr(loader, '__qualname__', type(loader).__qualname__)}")
+
+
+def _worker_model(key: str, loader: Callable[[], Classifier]) -> Classifier:
     model = _WORKER_MODELS.get(key)
     if model is None:
         model = loader()
@@ -109,10 +119,11 @@ def model_udf(backend: ModelBackend):
     """Iterator Pandas UDF: text -> struct(label, confidence) via the backend's model."""
     loader = backend.loader
     batch_size = backend.batch_size
+    key = _loader_key(backend)
 
     @F.pandas_udf("label string, confidence double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _worker_model(loader)
+        model = _worker_model(key, loader)
         for texts in batches:
             labels: list[str | None] = []
             confidences: list[float | None] = []

@@ -96,3 +96,21 @@ def test_missing_text_tables_give_theme_placeholders(spark, small, tmp_path):
         enrich_plans.enriched_reviews(spark, clean, str(root)).collect()
     rows = enrich_plans.enriched_reviews(spark, clean, str(root), placeholders=True).collect()
     assert [r.identified_themes for r in rows] == ["NLP_FAILED"]
+
+
+def test_model_loads_once_per_worker_process(spark, tmp_path):
+    import os
+
+    marker = tmp_path / "loads"
+    marker.mkdir()
+
+    def counting_loader():
+        # Records each load in a file named after the worker process.
+        (marker / f"{os.getpid()}-{len(list(marker.iterdir()))}").touch()
+        return stub_loader()
+
+    backend = ModelBackend(counting_loader, name="counting")
+    df = spark.createDataFrame([(i, "good app") for i in range(400)], "id int, text string")
+    sentiment.score_texts(df.repartition(16), "text", backend).collect()
+    pids = [p.name.split("-")[0] for p in marker.iterdir()]
+    assert len(pids) == len(set(pids))
