@@ -27,3 +27,16 @@ def test_round_trip_keeps_text_and_nulls_empty_review(spark):
     back = read_csv(spark, path, schemas.CLEAN_REVIEWS)
     expected = sorted(((None if r[0] == "" else r[0],) + r[1:] for r in ROWS * 3), key=repr)
     assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
+
+
+def test_clean_job_writes_table_csv_and_missing_share(spark, tmp_path):
+    import os
+
+    from reviewlens.plans import collect
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = collect.run_clean_job(spark, root, str(tmp_path / "clean"), str(tmp_path / "csv"))
+    clean = collect.clean_reviews(spark, root)
+    assert out["rows"] == clean.count()
+    assert out["missing"] == collect.feed_missing_cells(spark, root).first().asDict()
+    back = read_csv(spark, str(tmp_path / "csv"), schemas.CLEAN_REVIEWS)
+    assert back.count() == out["rows"]

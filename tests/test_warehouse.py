@@ -72,3 +72,10 @@ def test_large_dimension_is_not_broadcast(spark):
     assert "broadcast" in str(bounded_broadcast(small, 100)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(bounded_broadcast(large, 100)._jdf.queryExecution()
                                   .logical()).lower()
+
+
+def test_load_job_reports_unmatched_identifiers(spark, odd, tmp_path):
+    out = load.run_load_job(spark, odd, str(tmp_path / "warehouse"))
+    reported = {tuple(r) for r in spark.read.parquet(out["unmatched_bank_identifiers"]).collect()}
+    assert reported == {tuple(r) for r in load.unmatched_bank_identifiers(spark, odd).collect()}
+    assert out["summary"]["unknown_bank"] == sum(n for _, n in reported)
