@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.dims import bounded_broadcast
-from reviewlens.operators.ordering import ordered_positions
+from reviewlens.operators.ordering import global_rank, ordered_positions
 from reviewlens.operators.themes import DRIVER, NEUTRAL, PAIN_POINT
 
 UNSCORED = "UNSCORED"
@@ -93,9 +93,13 @@ def _label_groups(view: DataFrame) -> DataFrame:
 
 
 def sentiment_counts(view: DataFrame) -> DataFrame:
-    """Reviews per label, largest first; the ranking window sees one row per label."""
-    order = Window.orderBy(F.col("reviews").desc(), F.col("sentiment_label").asc())
-    return _label_groups(view).withColumn("rank", F.row_number().over(order).cast("int"))
+    """Reviews per label, largest first, ties by label.
+
+    Labels are free text in stored data, so the label table is ranked with a
+    range-partitioned numbering rather than one window over all labels.
+    """
+    order = [F.col("reviews").desc(), F.col("sentiment_label").asc()]
+    return global_rank(_label_groups(view), order).select("sentiment_label", "reviews", "rank")
 
 
 def sentiment_share(view: DataFrame) -> DataFrame:

@@ -54,3 +54,25 @@ def ordered_positions(df: DataFrame, group_order: Column, unique_col: str,
     position = (F.col("_start") + F.col("_within") + offset_col).cast("bigint")
     return numbered.withColumn(position_col, position).drop(
         "_g", "_b", "_lo", "_width", "_within", "_start")
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1-based place of each row in ``order`` (a total order).
+
+    For tables whose order has no numeric unique key (for example groups
+    ranked by count, then by name). Rows are range-partitioned on the order,
+    numbered within their range, and the numbered rows are staged once, so
+    the ranges cannot move between the numbering and the offsets; each range
+    then gets the running total of the sizes of the ranges before it.
+    """
+    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id())
+    within = F.row_number().over(Window.partitionBy("_p").orderBy(*order))
+    numbered = stage_table(ranged.withColumn("_within", within), "global-rank")
+    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_p", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    ranked = numbered.join(F.broadcast(starts), "_p", "inner")
+    return ranked.withColumn(rank_col, (F.col("_start") + F.col("_within")).cast("int")).drop(
+        "_p", "_within", "_start")

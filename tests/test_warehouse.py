@@ -79,3 +79,17 @@ def test_load_job_reports_unmatched_identifiers(spark, odd, tmp_path):
     reported = {tuple(r) for r in spark.read.parquet(out["unmatched_bank_identifiers"]).collect()}
     assert reported == {tuple(r) for r in load.unmatched_bank_identifiers(spark, odd).collect()}
     assert out["summary"]["unknown_bank"] == sum(n for _, n in reported)
+
+
+def test_global_rank_matches_sorted_order(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.ordering import global_rank
+    # Many groups with repeated counts, ranked by count (desc) then name.
+    df = spark.range(0, 2000).select(F.format_string("g%04d", (F.col("id") * 37) % 2000)
+                                     .alias("name"), (F.col("id") % 7).alias("n"))
+    ranked = global_rank(df, [F.col("n").desc(), F.col("name").asc()], partitions=5)
+    got = [(r.name, r.n) for r in ranked.orderBy("rank").collect()]
+    want = sorted(((r.name, r.n) for r in df.collect()), key=lambda x: (-x[1], x[0]))
+    assert got == want
+    assert sorted(r.rank for r in ranked.collect()) == list(range(1, 2001))
