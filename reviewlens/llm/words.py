@@ -101,6 +101,16 @@ class Words:
             i = j
         return mix(out)
 
+    def beginnings(self, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are longer than ``size`` bytes, and a hash of the first ``size`` bytes of each."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        out = np.full(len(longer), size, np.uint64)
+        codes = _CODES.copy()
+        codes[65:91] = codes[97:123]
+        for k in range(size):
+            out = out * _BASE + codes[self.data[self.starts[longer] + k]]
+        return longer, mix(out)
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
