@@ -21,29 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components
+from reviewlens.llm.minhash import PERMUTATIONS, minima
 from reviewlens.llm.words import Words, mix, portions
 from reviewlens.session import stage_table
 
-PERMUTATIONS, BANDS, ROWS, BITS = 128, 24, 5, 4
+BANDS, ROWS, BITS = 24, 5, 4
 #: Largest bucket or group whose members are compared with each other in one task.
 BLOCK = 4096
 
 _RANDOM = np.random.default_rng(11)
-_FACTORS = _RANDOM.integers(0, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32)
 _BAND_CODES = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of a non-empty shingle set under each permutation."""
-    out = np.full(PERMUTATIONS, 0xFFFFFFFF, np.uint32)
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for i in range(0, len(short), 4096):
-        values = _FACTORS[:, None] * short[i:i + 4096] + _SHIFTS[:, None]
-        np.minimum(out, values.min(axis=1), out=out)
-    return out
-
-
 def packed(low: np.ndarray) -> np.ndarray:
     """Low four bits of each minimum, two to a byte."""
     bits = (low & 15).astype(np.uint8)

@@ -32,6 +32,15 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 2 * _BLOCK), _powers(_INVERSE, 2 * _BLOCK)
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """Codes of single bytes; a word's hash mixes their sum, each times the power of its place."""
+    return _CODES[data]
+
+
+def place_power(place: int) -> np.uint64:
+    return _UP[place]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
