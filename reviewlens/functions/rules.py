@@ -3,7 +3,7 @@
 A rule applies when any of its keywords occurs in the cleaned text as a
 case-sensitive substring. Applying themes keep rule order; text matching no
 rule gets the fallback theme. Rules are a small configuration table: they
-are read once on the driver, behind a size check, and become literal
+are read once on the driver and become literal
 ``contains`` tests that run inside generated code.
 """
 
@@ -15,17 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
-from reviewlens.functions.large_tables import keyword_themes
-
-from reviewlens.functions.text import collect_bounded
 
 FALLBACK_THEME = "General/Other"
 THEME_SEPARATOR = ", "
-# Rule sets with more keywords than this match through one Aho-Corasick
-# automaton in a Pandas UDF instead of literal ``contains`` tests.
-MAX_INLINE_KEYWORDS = 2_000
-# Rules are held in memory on every worker; refuse larger rule sets.
-MAX_RULE_KEYWORDS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -39,32 +31,16 @@ class ThemeRule:
 class ThemeRules:
     rules: tuple[ThemeRule, ...]
     fallback: str = FALLBACK_THEME
-    # Larger rule sets match in a Pandas UDF (Aho-Corasick) instead of literals.
-    inline_limit: int = MAX_INLINE_KEYWORDS
 
     @classmethod
-    def from_table(cls, theme_rules: DataFrame, fallback: str = FALLBACK_THEME,
-                   max_keywords: int = MAX_RULE_KEYWORDS) -> "ThemeRules":
-        rows = collect_bounded(theme_rules.select("position", "theme", "keywords"),
-                               max_keywords, "theme_rules")
+    def from_table(cls, theme_rules: DataFrame, fallback: str = FALLBACK_THEME) -> "ThemeRules":
+        rows = theme_rules.select("position", "theme", "keywords").collect()
         rules = []
-        total = 0
         for row in sorted(rows, key=lambda r: r.position):
             keywords = tuple(k for k in (row.keywords or []) if k is not None)
-            total += len(keywords)
             rules.append(ThemeRule(int(row.position), row.theme, keywords))
-        if total > max_keywords:
-            raise ValueError(f"theme_rules hold more than {max_keywords} keywords")
-        cls.check_names(rule.theme for rule in rules)
         return cls(tuple(rules), fallback)
 
-    @staticmethod
-    def check_names(names) -> None:
-        """Refuse theme names holding a comma: stored theme lists are split on commas."""
-        bad = [name for name in names if name is None or "," in name]
-        if bad:
-            raise ValueError(f"theme names must be non-null and free of commas: {bad}")
-
     @classmethod
     def from_mapping(cls, mapping: dict[str, list[str]],
                      fallback: str = FALLBACK_THEME) -> "ThemeRules":
@@ -81,21 +57,10 @@ class ThemeRules:
             cond = hit if cond is None else (cond | hit)
         return cond
 
-    @property
-    def keyword_count(self) -> int:
-        return sum(len(rule.keywords) for rule in self.rules)
-
-    @property
-    def inline(self) -> bool:
-        return self.keyword_count <= self.inline_limit
-
     def themes(self, clean: Column) -> Column:
         """Applying themes in rule order, or [fallback] when none applies."""
         if not self.rules:
             return F.array(F.lit(self.fallback))
-        if not self.inline:
-            return keyword_themes(clean, [(r.theme, r.keywords) for r in self.rules],
-                                  self.fallback, key=f"rules-{hash(self)}")
         fallback = F.array(F.lit(self.fallback))
 
         def tag(text: Column) -> Column:

@@ -18,10 +18,12 @@ the job unless placeholders (FAILED, 0.5) are requested.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,14 +82,12 @@ _WORKER_MODELS: dict[str, Classifier] = {}
 
 
 def _loader_key(backend: ModelBackend) -> str:
-    """A key that names the same loader in every task a worker process runs.
+    """A key for the worker's cache that differs between loaders of different models.
 
-    The loader arrives unpickled in each task, so its object identity changes;
-    its qualified name and the backend name do not.
+    It covers what the loader carries, such as a model's path or weights, so
+    two models made by one factory never answer for each other.
     """
-    loader = backend.loader
-    return (f"{backend.name}:{getattr(loader, '__module__', '')}."
-            f"{getattr(loader, '__qualname__', type(loader).__qualname__)}")
+    return f"{backend.name}:{hashlib.sha256(cloudpickle.dumps(backend.loader)).hexdigest()}"
 
 
 def _worker_model(key: str, loader: Callable[[], Classifier]) -> Classifier:

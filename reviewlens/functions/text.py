@@ -12,7 +12,7 @@ vocabulary jobs alike:
 6. join what remains by single spaces. Null or blank text gives ''.
 
 The stop-word list and lemma dictionary are small reference tables. They are
-read once on the driver, behind a size check, and compiled into the
+fixed in size whatever the reviews, read once on the driver and compiled into the
 expression, so cleaning runs inside whole-stage code generation with no join
 and no Python.
 """
@@ -25,63 +25,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
-from reviewlens.functions.large_tables import token_lookup
 
 # A run of letters, combining marks and decimal digits.
 RUN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 DIGIT_PATTERN = r"\p{Nd}"
 
-# Dictionaries larger than this are not compiled into expressions; their
-# lookups run in a Pandas UDF instead (same result, slower per row).
-MAX_INLINE_ENTRIES = 20_000
-# Dictionaries are held in memory on every worker; refuse larger ones.
-MAX_DICTIONARY_ENTRIES = 5_000_000
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small reference table, refusing one that exceeds ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to compile "
-                         "into an expression")
-    return rows
-
-
 @dataclass(frozen=True)
 class CleaningDictionary:
     """Stop words and the form -> lemma table used by text cleaning."""
 
     stop_words: tuple[str, ...] = ()
     lemmas: tuple[tuple[str, str], ...] = ()
-    # Larger dictionaries look words up in a Pandas UDF instead of literals.
-    inline_limit: int = MAX_INLINE_ENTRIES
 
     @classmethod
-    def from_tables(cls, stop_words: DataFrame, lemma_forms: DataFrame,
-                    max_entries: int = MAX_DICTIONARY_ENTRIES) -> "CleaningDictionary":
-        words = collect_bounded(stop_words.select("word").where(F.col("word").isNotNull()),
-                                max_entries, "stop_words")
-        forms = collect_bounded(
-            lemma_forms.select("form", "lemma").where(F.col("form").isNotNull()),
-            max_entries, "lemma_forms")
+    def from_tables(cls, stop_words: DataFrame, lemma_forms: DataFrame) -> "CleaningDictionary":
+        words = stop_words.select("word").where(F.col("word").isNotNull()).collect()
+        forms = lemma_forms.select("form", "lemma").where(F.col("form").isNotNull()).collect()
         lemma_map: dict[str, str] = {}
         for row in sorted(forms, key=lambda r: (r.form, r.lemma or "")):
             lemma_map.setdefault(row.form, row.lemma)
         return cls(tuple(sorted({r.word for r in words})), tuple(sorted(lemma_map.items())))
 
-    @property
-    def size(self) -> int:
-        return len(self.stop_words) + len(self.lemmas)
-
 
 def clean_tokens(text: Column, dictionary: CleaningDictionary) -> Column:
     """Cleaned tokens of ``text`` as array<string>; empty for null or blank text."""
     runs = F.regexp_extract_all(F.lower(text), F.lit(RUN_PATTERN), 0)
-    if dictionary.size > dictionary.inline_limit:
-        words = F.filter(runs, lambda t: ~t.rlike(DIGIT_PATTERN))
-        looked_up = token_lookup(words, dictionary.stop_words, dictionary.lemmas,
-                                 key=f"dictionary-{hash(dictionary)}")
-        return F.coalesce(looked_up, F.array().cast("array<string>"))
     stops = list(dictionary.stop_words)
 
     def keep(token: Column) -> Column:

@@ -1,8 +1,8 @@
 """Engagement measures from the landed store fields the cleaning job drops:
 developer replies, helpful votes and app versions.
 
-Each counts a landed review once (replays share an ingest_id) and is one
-aggregation with map-side combining, or a per-group top-k window that Spark
+Each counts a review of any language and country once, at its latest version
+(re-fetched and edited reviews repeat their review_key), and is one aggregation with map-side combining, or a per-group top-k window that Spark
 limits before the shuffle.
 """
 
@@ -18,13 +18,18 @@ SECONDS_PER_HOUR = 3600.0
 
 
 def registered_records(feed: DataFrame, apps: DataFrame, *columns: str) -> DataFrame:
-    """In-locale records of registered apps, one row per ingest_id."""
-    records = feed_ops.attach_bank(feed_ops.filter_locale(feed), apps)
-    return records.select("ingest_id", "app_id", "bank", *columns).dropDuplicates(["ingest_id"])
+    """Reviews of registered apps: the latest posted, then latest landed record of each review_key."""
+    records = feed_ops.attach_bank(feed, apps)
+    latest = F.max_by(F.struct("ingest_id", *columns), F.struct("posted_at", "ingest_id")).alias("latest")
+    return records.groupBy("app_id", "bank", "review_key").agg(latest).select("app_id", "bank", "latest.*")
 
 
 def reply_rate_by_bank(feed: DataFrame, apps: DataFrame) -> DataFrame:
-    """Per bank code: reviews, developer replies, reply share and mean reply delay (hours)."""
+    """Per bank code: reviews, developer replies, reply share and mean reply delay (hours).
+
+    The delay runs from the latest version to its reply; replies older than
+    that version answered an earlier one and count as replies without a delay.
+    """
     records = registered_records(feed, apps, "reply_content", "posted_at", "replied_at")
     replied = ~is_blank_or_null(F.col("reply_content"))
     delay = F.when(replied & (F.col("replied_at") >= F.col("posted_at")),

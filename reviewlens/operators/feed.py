@@ -107,26 +107,30 @@ def dedupe_feed_records(feed: DataFrame, apps: DataFrame, lang: str = DEFAULT_LA
         "bank", "content", "score", "posted_at", "copies")
 
 
+# Parts into which each app is split while its newest records are sought.
+APP_PARTS = 64
+
+
 def newest_per_app(feed: DataFrame, apps: DataFrame, n: int = 500,
                    lang: str = DEFAULT_LANG, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """The newest ``n`` records of each registered app, before any cleaning.
 
-    Ranks by posted_at (latest first, undated last), then lower ingest_id.
-    A replayed ingest_id is counted once: replays tie on every ordering key,
-    so ``dense_rank`` gives them one rank and they collapse after the limit.
-    The rank filter lets Spark apply a per-partition group limit before the
-    shuffle, so even an app with a large share of all rows sends at most
-    ``n`` rows per input partition.
+    Ranks by posted_at (latest first, undated last), then lower ingest_id. A
+    replayed ingest_id counts once. Only keys are ranked: first within parts of
+    each app, so an app with a large share of all rows is spread over many
+    tasks, then among the best ``n`` of each part. Texts join the few winners.
     """
     records = attach_bank(filter_locale(feed, lang, country), apps)
-    order = Window.partitionBy("app_id").orderBy(
-        F.col("posted_at").desc_nulls_last(), F.col("ingest_id").asc())
-    ranked = (records.select("app_id", "ingest_id", "content", "score", "posted_at")
-              .withColumn("rank", F.dense_rank().over(order))
-              .where(F.col("rank") <= n))
-    return (ranked.dropDuplicates(["app_id", "rank"])
-            .select("app_id", F.col("rank").cast("int").alias("rank"), "ingest_id",
-                    "content", "score", "posted_at"))
+    keys = records.select("app_id", "ingest_id", "posted_at").dropDuplicates(["app_id", "ingest_id"])
+    order = [F.col("posted_at").desc_nulls_last(), F.col("ingest_id").asc()]
+    part = F.pmod(F.xxhash64("ingest_id"), F.lit(APP_PARTS))
+    best = keys.withColumn("_part", part).withColumn("rank", F.row_number().over(
+        Window.partitionBy("app_id", "_part").orderBy(*order))).where(F.col("rank") <= n)
+    newest = best.select("app_id", "ingest_id", F.row_number().over(
+        Window.partitionBy("app_id").orderBy(*order)).alias("rank")).where(F.col("rank") <= n)
+    rows = records.select("app_id", "ingest_id", "content", "score", "posted_at")
+    return rows.join(bounded_broadcast(newest), ["app_id", "ingest_id"]).dropDuplicates(["app_id", "rank"]).select(
+        "app_id", F.col("rank").cast("int").alias("rank"), "ingest_id", "content", "score", "posted_at")
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def reviews_by_date(view: DataFrame) -> DataFrame:
     """Position of each review in ascending date order, undated reviews last.
 
     Within a date, reviews take positions in review_id order. Positions come
-    from block counts rather than a global sort (see ``ordered_positions``).
+    from range counts rather than a global sort (see ``ordered_positions``).
     """
     # Day number of the date; undated rows get a key after every real date.
     day = F.coalesce(F.unix_date(F.col("review_date")).cast("bigint"), F.lit(UNDATED_KEY))
@@ -99,7 +99,7 @@ def sentiment_counts(view: DataFrame) -> DataFrame:
     range-partitioned numbering rather than one window over all labels.
     """
     order = [F.col("reviews").desc(), F.col("sentiment_label").asc()]
-    return global_rank(_label_groups(view), order).select("sentiment_label", "reviews", "rank")
+    return global_rank(_label_groups(view), order).select("sentiment_label", "reviews", F.col("rank").cast("int"))
 
 
 def sentiment_share(view: DataFrame) -> DataFrame:

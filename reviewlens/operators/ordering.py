@@ -1,13 +1,9 @@
 """Gap-free positions in a sort order, computed without a global window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row into
-one task. Here rows are cut into blocks: within each group of the leading
-sort key, rows are split into ranges of the unique tie-break column sized to
-about ``block_rows`` rows. A window numbers rows inside each block, and a
-running total over the small table of block sizes gives each block its
-start. Every step is deterministic, so a recomputed partition gets the same
-positions after an executor loss. A group holding a third of all rows is
-split into many blocks like any other.
+one task. Here rows are range-partitioned on the order, which Spark balances by
+sampled row counts, numbered within their range, and offset by the sizes of the
+ranges before. A date that holds a third of all rows is split like any other.
 """
 
 from __future__ import annotations
@@ -15,45 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.dims import bounded_broadcast
 from reviewlens.session import stage_table
 
-BLOCK_ROWS = 1 << 20
-
 
 def ordered_positions(df: DataFrame, group_order: Column, unique_col: str,
-                      position_col: str = "position", offset: Column | int = 0,
-                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+                      position_col: str = "position", offset: int = 0,
+                      partitions: int | None = None) -> DataFrame:
     """Add ``position`` = offset + 1-based place in order (group_order, unique_col).
 
     ``group_order`` must be a non-null orderable expression (the leading sort
-    key); ``unique_col`` a non-null column unique across ``df``. The per-group
-    and per-block tables (about N / block_rows + groups rows) are staged as
-    tables in the shared checkpoint folder, then broadcast only after a
-    bounded count shows they are small; otherwise they join by a shuffle.
+    key); ``unique_col`` a non-null column unique across ``df``.
     """
-    keyed = df.withColumn("_g", group_order)
-    stats = keyed.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(unique_col).alias("_lo"),
-        F.max(unique_col).alias("_hi"))
-    splits = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-    stats = stage_table(stats.select("_g", "_lo", F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / splits)).alias("_width")),
-        "ordering-groups")
-    blocked = keyed.join(bounded_broadcast(stats), "_g", "inner").withColumn(
-        "_b", F.floor((F.col(unique_col) - F.col("_lo")) / F.col("_width")))
-    sizes = blocked.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_g", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stage_table(sizes.select("_g", "_b", F.coalesce(F.sum("_size").over(before),
-                                                             F.lit(0)).alias("_start")),
-                         "ordering-blocks")
-    within = F.row_number().over(Window.partitionBy("_g", "_b").orderBy(unique_col))
-    offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = blocked.withColumn("_within", within).join(bounded_broadcast(starts),
-                                                          ["_g", "_b"], "inner")
-    position = (F.col("_start") + F.col("_within") + offset_col).cast("bigint")
-    return numbered.withColumn(position_col, position).drop(
-        "_g", "_b", "_lo", "_width", "_within", "_start")
+    ranked = global_rank(df.withColumn("_g", group_order), [F.col("_g"), F.col(unique_col)],
+                         position_col, partitions)
+    return ranked.withColumn(position_col, F.col(position_col) + offset).drop("_g")
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
@@ -66,7 +37,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     the ranges cannot move between the numbering and the offsets; each range
     then gets the running total of the sizes of the ranges before it.
     """
-    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id())
     within = F.row_number().over(Window.partitionBy("_p").orderBy(*order))
     numbered = stage_table(ranged.withColumn("_within", within), "global-rank")
@@ -74,5 +45,5 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_p", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     ranked = numbered.join(F.broadcast(starts), "_p", "inner")
-    return ranked.withColumn(rank_col, (F.col("_start") + F.col("_within")).cast("int")).drop(
+    return ranked.withColumn(rank_col, (F.col("_start") + F.col("_within")).cast("bigint")).drop(
         "_p", "_within", "_start")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.parse import DECIMAL_PATTERN, coerce_rating
-from reviewlens.functions.sentiment import (FAILED, NEUTRAL_SCORE, LexiconBackend, ModelBackend,
+from reviewlens.functions.sentiment import (FAILED, NEGATIVE, NEUTRAL_SCORE, POSITIVE, LexiconBackend, ModelBackend,
                                             sentiment_columns)
-from reviewlens.functions.strings import strip_ws
+from reviewlens.functions.strings import is_blank_or_null, strip_ws
 
 COVERAGE_TARGET = 0.90
 # Exact decimal used to average score text without floating-point drift.
@@ -61,3 +61,23 @@ def mean_sentiment_by_bank_rating(df: DataFrame, bank_col: str = "bank",
         (F.sum("_score") / F.count(F.lit(1))).alias("_mean"))
     return means.select("bank", F.col("rating").cast("int"),
                         F.bround(F.col("_mean"), 4).cast("double").alias("mean_sentiment_score"))
+
+
+def agreement(facts: DataFrame, backends: dict[str, LexiconBackend | ModelBackend]) -> DataFrame:
+    """Reviews whose label fits their high or low rating, for the stored labels and each backend.
+
+    All backends label the reviews in one pass. Middle ratings and blank texts
+    take no part; a missing label disagrees.
+    """
+    high = F.col("rating") >= 4
+    rows = facts.where((high | (F.col("rating") <= 2)) & ~is_blank_or_null(F.col("review_text")))
+    labels = {"stored": F.col("sentiment_label")} | {
+        name: sentiment_columns(F.col("review_text"), backend)[0] for name, backend in backends.items()}
+    wanted = F.when(high, POSITIVE).otherwise(NEGATIVE)
+    counts = rows.select(wanted.alias("_wanted"), *(c.alias(f"_{n}") for n, c in labels.items())).agg(
+        F.count(F.lit(1)).alias("reviews"), *(
+            F.count_if(F.coalesce(F.col(f"_{n}") == F.col("_wanted"), F.lit(False))).alias(n) for n in labels))
+    each = F.explode(F.array(*(F.struct(F.lit(n).alias("backend"), F.col(n).alias("agreeing")) for n in labels)))
+    return counts.select("reviews", each.alias("b")).select(
+        "b.backend", "reviews", "b.agreeing",
+        F.when(F.col("reviews") > 0, F.col("b.agreeing") / F.col("reviews")).alias("agreement"))

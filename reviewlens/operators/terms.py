@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.binding import bind
 from reviewlens.functions.text import CleaningDictionary, clean_text, ngram_terms
 from reviewlens.session import stage_table
 
@@ -37,7 +38,9 @@ def clean_review_text(feed: DataFrame, dictionary: CleaningDictionary) -> DataFr
 def review_ngrams(cleaned: DataFrame, max_n: int = MAX_N, key: str = "ingest_id",
                   clean_col: str = "clean_review") -> DataFrame:
     """(key, term, n, occurrences) for the 1- to ``max_n``-grams of each review."""
-    terms = cleaned.select(key, F.explode(ngram_terms(F.col(clean_col), max_n)).alias("term"))
+    # The outer form keeps Spark from adding a filter that would clean the text a second time.
+    terms = cleaned.select(key, F.explode_outer(ngram_terms(F.col(clean_col), max_n)).alias("term")).where(
+        F.col("term").isNotNull())
     counted = terms.groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
     n = (F.size(F.split(F.col("term"), " "))).cast("int")
     return counted.select(key, "term", n.alias("n"), "occurrences")
@@ -45,15 +48,27 @@ def review_ngrams(cleaned: DataFrame, max_n: int = MAX_N, key: str = "ingest_id"
 
 def documents(texts: DataFrame, dictionary: CleaningDictionary, text_col: str = "review",
               keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned documents with non-empty clean text: (*keep, clean)."""
-    cleaned = texts.select(*keep, clean_text(F.col(text_col), dictionary).alias("clean"))
-    return cleaned.where(F.col("clean") != "")
+    """Cleaned documents: (*keep, clean). Those with empty clean text count nowhere below.
+
+    They are left out while terms are formed: a filter here would be pushed
+    into the scan and clean every text a second time.
+    """
+    return texts.select(*keep, clean_text(F.col(text_col), dictionary).alias("clean"))
+
+
+def _marked_terms(distinct: bool, max_n: int):
+    """Terms of the column ``clean`` and one document marker; none for empty text."""
+    def marked(clean):
+        terms = ngram_terms(clean, max_n)
+        return F.when(clean != "", F.concat(F.array_distinct(terms) if distinct else terms,
+                                            F.array(F.lit(DOCUMENTS))))
+    return F.explode_outer(bind(F.col("clean"), marked)).alias("term")
 
 
 def document_terms(docs: DataFrame, max_n: int = MAX_N, keep: tuple[str, ...] = ()) -> DataFrame:
     """(*keep, term): each distinct term of each document once."""
-    return docs.select(*keep, F.explode(F.array_distinct(ngram_terms(F.col("clean"), max_n)))
-                       .alias("term"))
+    return docs.select(*keep, F.explode_outer(F.array_distinct(ngram_terms(F.col("clean"), max_n)))
+                       .alias("term")).where(F.col("term").isNotNull())
 
 
 def term_frequencies(docs: DataFrame, max_n: int = MAX_N, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -64,9 +79,7 @@ def term_frequencies(docs: DataFrame, max_n: int = MAX_N, keep: tuple[str, ...]
     the document count comes out of the same aggregation as the term counts
     and the documents are cleaned and tokenised once.
     """
-    marked = F.concat(F.array_distinct(ngram_terms(F.col("clean"), max_n)),
-                      F.array(F.lit(DOCUMENTS)))
-    return (docs.select(*keep, F.explode(marked).alias("term"))
+    return (docs.select(*keep, _marked_terms(True, max_n)).where(F.col("term").isNotNull())
             .groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("doc_freq")))
 
 
@@ -77,15 +90,13 @@ def _with_totals(freq: DataFrame, keep: tuple[str, ...], min_df: int = 1) -> Dat
     folder, so the documents are scanned, deduplicated and tokenised once
     even though the totals and the term rows both read it.
     """
-    freq = stage_table(freq, "term-frequencies")
     is_total = F.col("term") == DOCUMENTS
+    freq = stage_table(freq.where(is_total | (F.col("doc_freq") >= min_df)), "term-frequencies")
     totals = freq.groupBy(*keep).agg(F.max(F.when(is_total, F.col("doc_freq"))).alias("n_docs"))
     rows = freq.where(F.when(is_total, F.lit(False)).otherwise(F.col("doc_freq") >= min_df))
     if keep:
         return rows.join(totals, list(keep), "inner")
-    # One total row: an equi-join on a constant key attaches it to every term.
-    return (rows.withColumn("_all", F.lit(0))
-            .join(totals.withColumn("_all", F.lit(0)), "_all", "inner").drop("_all"))
+    return rows.crossJoin(F.broadcast(totals))  # a single row of totals
 
 
 def _idf(n_docs: str = "n_docs", doc_freq: str = "doc_freq"):
@@ -129,8 +140,7 @@ def approx_vocabulary_size(docs: DataFrame, max_n: int = MAX_N,
     One pass: each task counts its documents and folds its terms into one
     sketch; no term-level shuffle happens.
     """
-    marked = F.concat(ngram_terms(F.col("clean"), max_n), F.array(F.lit(DOCUMENTS)))
-    terms = docs.select(F.explode(marked).alias("term"))
+    terms = docs.select(_marked_terms(False, max_n)).where(F.col("term").isNotNull())
     is_total = F.col("term") == DOCUMENTS
     return terms.agg(
         F.count_if(is_total).cast("bigint").alias("documents"),

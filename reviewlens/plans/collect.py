@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import schemas
 from reviewlens.operators import feed as feed_ops
-from reviewlens.operators import engagement, quality
+from reviewlens.operators import engagement, quality, versions
 from reviewlens.plans.common import clean_table, tables
 from reviewlens.session import scratch_path
 from reviewlens.sources.csv import read_csv, write_csv
+from reviewlens.sources.published import make_current, new_version
 
 NEWEST_PER_APP = 500
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated, complete, five-column clean review table."""
-    return clean_table(spark, root)
+    """Run the cleaning job; returns the deduplicated, complete, five-column table it wrote."""
+    return run_clean_job(spark, root, scratch_path(spark, "clean"))["clean"]
 
 
 def dedupe_feed_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -67,20 +68,31 @@ def clean_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, schemas.CLEAN_REVIEWS)
 
 
-def run_clean_job(spark: SparkSession, root: str, clean_path: str, csv_path: str) -> dict:
-    """The cleaning job: report the missing-cell share, write the clean table
-    (Parquet) and its header CSV as new folders. Returns the reported figures.
+def run_clean_job(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """The cleaning job: write the clean table, its header CSV and the missing-cell report.
 
-    The output folders must not exist yet: a job never removes data it did
-    not write itself, so replacing a table means writing a new folder.
+    A second run on the same ``out_dir`` replaces all three: they go to a new
+    version folder, which then becomes the current one.
     """
+    version = new_version(out_dir)
     t = tables(spark, root)
-    missing = quality.feed_missing_cells(t.review_feed, t.bank_apps).first().asDict()
-    clean = clean_table(spark, root)
-    clean.write.mode("errorifexists").parquet(clean_path)
-    stored = spark.read.schema(schemas.CLEAN_REVIEWS).parquet(clean_path)
-    write_csv(stored, csv_path)
-    return {"missing": missing, "rows": stored.count()}
+    quality.feed_missing_cells(t.review_feed, t.bank_apps).write.parquet(f"{version}/missing_cells")
+    clean_table(spark, root).write.parquet(f"{version}/clean")
+    stored = spark.read.schema(schemas.CLEAN_REVIEWS).parquet(f"{version}/clean")
+    write_csv(stored, f"{version}/csv")
+    make_current(spark, out_dir, version)
+    return {"missing": spark.read.parquet(f"{version}/missing_cells").first().asDict(), "clean": stored,
+            "csv": f"{version}/csv"}
+
+
+def app_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return versions.app_rating_history(t.review_feed, t.bank_apps)
+
+
+def rating_change_after_reply(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return versions.rating_change_after_reply(t.review_feed, t.bank_apps)
 
 
 def reply_rate_by_bank(spark: SparkSession, root: str) -> DataFrame:

@@ -7,16 +7,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.functions import star_classifier
 from reviewlens.functions.sentiment import LexiconBackend, ModelBackend
 from reviewlens.operators import insights, sentiment, terms, themes
 from reviewlens.plans.common import clean_table, dictionary, rules, tables
-from reviewlens.session import scratch_path
+from reviewlens.session import scratch_path, stage_table
 from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
 
-# Scoring backend of the registered queries. No neural model ships with the
-# library, so the native lexicon backend is named explicitly here; pass a
-# ModelBackend to the operators to score with a real classifier.
-DEFAULT_BACKEND = LexiconBackend()
 # Themes of every row when the text-cleaning tables cannot be read and placeholders are on.
 THEMES_FAILED = "NLP_FAILED"
 # Column of the staged enriched rows that keeps the cleaned review text.
@@ -24,9 +21,45 @@ CLEANED = "cleaned_review"
 
 
 def score_sentiment(spark: SparkSession, root: str,
-                    backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
+                    backend: LexiconBackend | ModelBackend | None = None,
                     placeholders: bool = False) -> DataFrame:
-    return sentiment.score_feed(tables(spark, root).review_feed, backend, placeholders)
+    """Label every landed review, by default with the classifier fitted on the star-rated ones."""
+    return sentiment.score_feed(tables(spark, root).review_feed, backend or star_backend(spark, root),
+                                placeholders)
+
+
+def star_backend(spark: SparkSession, root: str) -> ModelBackend:
+    """Fit the star classifier on all rated reviews, save it in the shared folder and load it."""
+    path = scratch_path(spark, "star-classifier")
+    counts = star_classifier.count_examples(star_classifier.examples(tables(spark, root).review_feed))
+    star_classifier.save(spark, star_classifier.weights(counts.sum(axis=0)), path)
+    return star_classifier.load(spark, path)
+
+
+def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, save and test the star classifier; returns labels of reviews it had not seen.
+
+    The share of reviews whose label agrees between the saved classifier and
+    the held-out ones is written beside the model.
+    """
+    rows = stage_table(star_classifier.examples(tables(spark, root).review_feed), "star-examples")
+    counts = star_classifier.count_examples(rows)
+    path = scratch_path(spark, "star-classifier")
+    star_classifier.save(spark, star_classifier.weights(counts.sum(axis=0)), f"{path}/model")
+    tested = stage_table(star_classifier.held_out_labels(rows, counts), "star-labels")
+    again = sentiment.score_texts(rows.select("ingest_id", "content"), "content",
+                                  star_classifier.load(spark, f"{path}/model"))
+    again.select("ingest_id", F.col("sentiment_label").alias("saved")).join(tested, "ingest_id").agg(
+        F.avg((F.col("saved") == F.col("sentiment_label")).cast("int")).alias("agreement"),
+        F.avg((F.col("stars_label") == F.col("sentiment_label")).cast("int")).alias("accuracy")) \
+        .write.parquet(f"{path}/report")
+    return tested
+
+
+def score_sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Share of stored reviews whose label fits their stars: as stored, by word lists, and by the classifier."""
+    return sentiment.agreement(tables(spark, root).review_facts,
+                               {"lexicon": LexiconBackend(), "trained": star_backend(spark, root)})
 
 
 def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -96,13 +129,13 @@ def feed_drivers_pain_points(spark: SparkSession, root: str,
     """Each bank's top driver and pain-point themes, straight from the landed feed."""
     tagged = themes.assign_themes(clean_table(spark, root), "review", rules(spark, root),
                                   dictionary(spark, root), ["bank", "rating"])
-    rows = tagged.select("bank", F.explode("themes").alias("theme"),
+    rows = tagged.select("bank", F.explode_outer("themes").alias("theme"),
                          themes.rating_class(F.col("rating")).alias("theme_type"))
     return insights.top_themes_by_class(rows, "bank", k)
 
 
 def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
-                     backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
+                     backend: LexiconBackend | ModelBackend | None = None,
                      placeholders: bool = False, clean_col: str | None = None) -> DataFrame:
     """Clean rows (as read back from CSV) with sentiment and themes; source dropped.
 
@@ -112,7 +145,7 @@ def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
     unless placeholders are requested: then every row's themes are
     NLP_FAILED, as the sentiment placeholders are FAILED.
     """
-    scored = sentiment.score_texts(clean, "review", backend, placeholders)
+    scored = sentiment.score_texts(clean, "review", backend or star_backend(spark, root), placeholders)
     keep = ["review", "bank", "rating", "date", "sentiment_label", "sentiment_score"]
     try:
         theme_rules, cleaning = rules(spark, root), dictionary(spark, root)
@@ -127,7 +160,7 @@ def enriched_reviews(spark: SparkSession, clean: DataFrame, root: str,
 
 
 def enrich_reviews(spark: SparkSession, root: str,
-                   backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
+                   backend: LexiconBackend | ModelBackend | None = None,
                    placeholders: bool = False) -> DataFrame:
     """The enrichment job; returns the enriched table as written to CSV and read back."""
     out = run_enrich_job(spark, root, scratch_path(spark, "enrich"), backend, placeholders)
@@ -135,7 +168,7 @@ def enrich_reviews(spark: SparkSession, root: str,
 
 
 def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
-                   backend: LexiconBackend | ModelBackend = DEFAULT_BACKEND,
+                   backend: LexiconBackend | ModelBackend | None = None,
                    placeholders: bool = False) -> dict:
     """Clean CSV -> enriched CSV, with coverage, mean sentiment and vocabulary reports.
 
@@ -163,5 +196,8 @@ def run_enrich_job(spark: SparkSession, root: str, work_dir: str,
         # The vocabulary reuses the text cleaned for the themes.
         docs = stored.select(F.col(CLEANED).alias("clean")).where(F.col("clean") != "")
         size = terms.vocabulary_size(docs).first().asDict()
+    for name, report in (("coverage", coverage), ("vocabulary", size)):
+        if report:
+            spark.createDataFrame([report]).coalesce(1).write.parquet(f"{work_dir}/{name}")
     return {"enriched_path": enriched_path, "coverage": coverage, "mean_sentiment_path": means_path,
             "vocabulary": size}

@@ -123,7 +123,7 @@ def run_report_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     chart reads them back, so the facts are scanned and joined once.
     """
     joined_path = f"{out_dir}/_view"
-    view(spark, root).write.mode("errorifexists").parquet(joined_path)
+    view(spark, root).drop("review_text").write.mode("errorifexists").parquet(joined_path)
     joined = spark.read.parquet(joined_path)
     if joined.isEmpty():
         raise EmptyReviewView("no stored review joins a known bank")
@@ -140,7 +140,8 @@ def run_report_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     }
     for name, chart in charts.items():
         chart.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    best_worst = insights.best_worst_bank(joined).first().asDict()
+    insights.best_worst_bank(joined).write.parquet(f"{out_dir}/best_worst_bank")
+    best_worst = spark.read.parquet(f"{out_dir}/best_worst_bank").first().asDict()
     insights_path = f"{out_dir}/bank_insights"
     insights.bank_insights(joined, pieces).write.mode("errorifexists").parquet(insights_path)
     return {"insights": spark.read.parquet(insights_path), "best_worst": best_worst,

@@ -4,9 +4,9 @@ WITH banks AS (
 candidates AS (
     SELECT name AS alias, bank_id, 1 AS kind FROM banks
     UNION ALL
-    SELECT app, bank_id, 2 FROM banks WHERE app IS NOT NULL AND app <> '' AND app <> name
+    SELECT app, bank_id, 1 FROM banks WHERE app IS NOT NULL AND app <> '' AND app <> name
     UNION ALL
-    SELECT DISTINCT a.alias, b.bank_id, 3 FROM bank_aliases a JOIN banks b ON a.bank_name = b.name),
+    SELECT DISTINCT a.alias, b.bank_id, 2 FROM bank_aliases a JOIN banks b ON a.bank_name = b.name),
 alias_map AS (
     SELECT alias, arg_max(bank_id, kind * 1000000000000 + bank_id)::BIGINT AS bank_id
     FROM candidates GROUP BY alias),

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens import schemas
 from reviewlens.plans.common import dictionary, rules, tables
 from reviewlens.session import scratch_path
+from reviewlens.sources.tables import table_path
 from reviewlens.streaming import feed as streams
 
 
-# File names of the landed feed inside a tables folder.
-FEED_FILES = "review_feed.parquet"
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -23,17 +20,17 @@ def _run(query) -> None:
 def stream_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-clean")
     sink = f"{work}/clean"
-    _run(streams.start_clean(spark, root, tables(spark, root).bank_apps,
-                             sink, f"{work}/checkpoint", file_filter=FEED_FILES))
+    _run(streams.start_clean(spark, table_path(root, "review_feed"), tables(spark, root).bank_apps,
+                             sink, f"{work}/checkpoint"))
     return spark.read.schema(schemas.CLEAN_REVIEWS).parquet(sink)
 
 
 def stream_monthly_rating_by_bank(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-monthly")
     result = f"{work}/monthly"
-    _run(streams.start_monthly_rating(spark, root,
+    _run(streams.start_monthly_rating(spark, table_path(root, "review_feed"),
                                       tables(spark, root).bank_apps, result,
-                                      f"{work}/checkpoint", file_filter=FEED_FILES))
+                                      f"{work}/checkpoint"))
     return streams.read_monthly_rating(spark, result).select("bank", "month", "reviews",
                                                              "avg_rating")
 
@@ -41,7 +38,6 @@ def stream_monthly_rating_by_bank(spark: SparkSession, root: str) -> DataFrame:
 def stream_theme_tagging(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-themes")
     sink = f"{work}/themes"
-    _run(streams.start_theme_tagging(spark, root, rules(spark, root),
-                                     dictionary(spark, root), sink, f"{work}/checkpoint",
-                                     file_filter=FEED_FILES))
+    _run(streams.start_theme_tagging(spark, table_path(root, "review_feed"), rules(spark, root),
+                                     dictionary(spark, root), sink, f"{work}/checkpoint"))
     return spark.read.parquet(sink).select("ingest_id", "themes", "identified_themes")

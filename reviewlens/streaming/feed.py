@@ -35,16 +35,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None) -> DataFrame:
-    """Landed feed files in folder ``path`` as a stream, with the declared schema.
-
-    ``file_filter`` (a glob on file names) selects the feed's files when the
-    folder also holds other tables.
-    """
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed table at ``path``, a file or a folder of part files, as a stream."""
     reader = spark.readStream.schema(schemas.REVIEW_FEED)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -74,10 +67,10 @@ def clean_stream(feed: DataFrame, apps: DataFrame, lang: str = feed_ops.DEFAULT_
 
 def start_clean(spark: SparkSession, feed_path: str, apps: DataFrame, sink_path: str,
                 checkpoint_path: str, max_files_per_trigger: int | None = None,
-                available_now: bool = True, file_filter: str | None = None) -> StreamingQuery:
+                available_now: bool = True) -> StreamingQuery:
     """Append each new clean row to Parquet files at ``sink_path`` exactly once."""
     use_rocksdb_state(spark)
-    stream = clean_stream(read_feed_stream(spark, feed_path, max_files_per_trigger, file_filter), apps)
+    stream = clean_stream(read_feed_stream(spark, feed_path, max_files_per_trigger), apps)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", sink_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -94,8 +87,7 @@ def monthly_rating_stream(clean: DataFrame) -> DataFrame:
 
 def start_monthly_rating(spark: SparkSession, feed_path: str, apps: DataFrame, result_path: str,
                          checkpoint_path: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True,
-                         file_filter: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Keep the bank-month table at ``result_path`` current.
 
     The aggregate state lives in the checkpoint. Each micro-batch writes the
@@ -106,7 +98,7 @@ def start_monthly_rating(spark: SparkSession, feed_path: str, apps: DataFrame, r
     table with :func:`read_monthly_rating`.
     """
     use_rocksdb_state(spark)
-    clean = clean_stream(read_feed_stream(spark, feed_path, max_files_per_trigger, file_filter), apps)
+    clean = clean_stream(read_feed_stream(spark, feed_path, max_files_per_trigger), apps)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{result_path}/batches/{batch_id:012d}-{uuid.uuid4().hex}"
@@ -139,10 +131,9 @@ def theme_stream(feed: DataFrame, rules: ThemeRules, dictionary: CleaningDiction
 def start_theme_tagging(spark: SparkSession, feed_path: str, rules: ThemeRules,
                         dictionary: CleaningDictionary, sink_path: str, checkpoint_path: str,
                         max_files_per_trigger: int | None = None,
-                        available_now: bool = True,
-                        file_filter: str | None = None) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     use_rocksdb_state(spark)
-    stream = theme_stream(read_feed_stream(spark, feed_path, max_files_per_trigger, file_filter), rules,
+    stream = theme_stream(read_feed_stream(spark, feed_path, max_files_per_trigger), rules,
                           dictionary)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", sink_path))

@@ -34,9 +34,12 @@ def test_clean_job_writes_table_csv_and_missing_share(spark, tmp_path):
 
     from reviewlens.plans import collect
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    out = collect.run_clean_job(spark, root, str(tmp_path / "clean"), str(tmp_path / "csv"))
-    clean = collect.clean_reviews(spark, root)
-    assert out["rows"] == clean.count()
+    from reviewlens.plans.common import clean_table
+    from reviewlens.sources.published import current_version
+    first = collect.run_clean_job(spark, root, str(tmp_path / "out"))
+    out = collect.run_clean_job(spark, root, str(tmp_path / "out"))
+    assert first["csv"] != out["csv"] and out["csv"].startswith(current_version(spark, str(tmp_path / "out")))
+    rows = out["clean"].count()
+    assert rows == first["clean"].count() == clean_table(spark, root).count()
     assert out["missing"] == collect.feed_missing_cells(spark, root).first().asDict()
-    back = read_csv(spark, str(tmp_path / "csv"), schemas.CLEAN_REVIEWS)
-    assert back.count() == out["rows"]
+    assert read_csv(spark, out["csv"], schemas.CLEAN_REVIEWS).count() == rows

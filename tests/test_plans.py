@@ -4,10 +4,11 @@ filters reach the scan, and top-k windows limit rows before the shuffle."""
 import pytest
 
 from jobs import job
+from reviewlens.plans.common import clean_table
 
-NATIVE = ["clean_reviews", "dedupe_feed_reviews", "clean_review_text", "review_ngrams",
+NATIVE = ["dedupe_feed_reviews", "clean_review_text", "review_ngrams",
           "tfidf_vocabulary", "assign_review_themes", "feed_drivers_pain_points",
-          "score_sentiment", "load_rejects", "top_drivers", "reviews_by_date",
+          "load_rejects", "top_drivers", "reviews_by_date",
           "lemmatize_in_context"]
 
 
@@ -22,12 +23,12 @@ def test_no_python_in_native_jobs(spark, small, name):
 
 
 def test_feed_filters_reach_the_scan(spark, small):
-    plan = plan_text(job("clean_reviews")(spark, small))
+    plan = plan_text(clean_table(spark, small))
     assert "EqualTo(lang,en)" in plan and "EqualTo(country,et)" in plan
 
 
 def test_registry_join_is_broadcast(spark, small):
-    plan = plan_text(job("clean_reviews")(spark, small))
+    plan = plan_text(clean_table(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
@@ -40,3 +41,9 @@ def test_view_scan_prunes_columns(spark, small):
     df = job("rating_distribution")(spark, small)
     plan = plan_text(df)
     assert "review_text" not in plan
+
+
+@pytest.mark.parametrize("name", ["feed_drivers_pain_points", "vocabulary_size", "review_ngrams"])
+def test_text_is_cleaned_outside_filters(spark, small, name):
+    plan = job(name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract_all" in line]

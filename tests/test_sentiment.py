@@ -114,3 +114,26 @@ def test_model_loads_once_per_worker_process(spark, tmp_path):
     sentiment.score_texts(df.repartition(16), "text", backend).collect()
     pids = [p.name.split("-")[0] for p in marker.iterdir()]
     assert len(pids) == len(set(pids))
+
+
+def _constant(label):
+    return lambda: lambda texts: [(label, 0.9)] * len(texts)
+
+
+def test_two_models_of_one_factory_keep_their_labels(spark):
+    df = spark.createDataFrame([("good app",)], "text string")
+    labels = [sentiment.score_texts(df, "text", ModelBackend(_constant(x))).first().sentiment_label
+              for x in (POSITIVE, NEGATIVE, POSITIVE)]
+    assert labels == [POSITIVE, NEGATIVE, POSITIVE]
+
+
+def test_star_classifier_on_unseen_reviews(spark, medium):
+    tested = enrich.train_sentiment_classifier(spark, medium)
+    rows = tested.collect()
+    assert {r.sentiment_label for r in rows} <= {POSITIVE, NEGATIVE}
+    assert all((r.sentiment_score >= 0.5) == (r.sentiment_label == POSITIVE) for r in rows)
+    assert sum(r.sentiment_label == r.stars_label for r in rows) >= 0.8 * len(rows)
+    shares = {r.backend: r for r in enrich.score_sentiment_agreement(spark, medium).collect()}
+    assert set(shares) == {"stored", "lexicon", "trained"} and shares["trained"].agreement >= 0.8
+    scored = enrich.score_sentiment(spark, medium)
+    assert scored.where("sentiment_label = 'UNCERTAIN'").count() == 0

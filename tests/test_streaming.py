@@ -76,3 +76,20 @@ def test_theme_stream_skips_replays(spark, small, tmp_path):
     want = Counter(tuple(r) for r in enrich.assign_review_themes(spark, small)
                    .select("ingest_id", "identified_themes").collect())
     assert got == want
+
+
+def test_streams_read_a_table_of_part_files(spark, small, tmp_path):
+    import shutil
+
+    from reviewlens.plans import stream
+    for name in ("bank_apps", "theme_rules", "stop_words", "lemma_forms"):
+        shutil.copy(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.read.parquet(f"{small}/review_feed.parquet").repartition(3).write.parquet(
+        str(tmp_path / "review_feed.parquet"))
+    rows = lambda df: Counter(map(repr, df.collect()))
+    root = str(tmp_path)
+    assert rows(stream.stream_clean_reviews(spark, root)) == rows(common.clean_table(spark, small))
+    tagged = stream.stream_theme_tagging(spark, root)
+    assert rows(tagged) == rows(enrich.assign_review_themes(spark, small).select(*tagged.columns))
+    assert stream.stream_monthly_rating_by_bank(spark, root).agg(F.sum("reviews")).first()[0] == \
+        common.clean_table(spark, small).count()

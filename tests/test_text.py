@@ -156,43 +156,3 @@ def test_context_lemmas_depend_on_previous_word(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(context_clean_text(df.t, dictionary)).collect()]
     assert got == ["waiting long", "wait", "update", "update daily", "updating", ""]
-
-
-def test_large_table_paths_match_native_paths(spark, root):
-    """The Pandas UDF paths for oversized dictionaries and rule sets give the same result."""
-    import dataclasses
-
-    from pyspark.sql import functions as F
-
-    from reviewlens.operators import themes as theme_ops
-    from reviewlens.plans.common import dictionary, rules
-
-    native_dict, native_rules = dictionary(spark, root), rules(spark, root)
-    udf_dict = dataclasses.replace(native_dict, inline_limit=0)
-    udf_rules = dataclasses.replace(native_rules, inline_limit=0)
-    feed = spark.read.parquet(f"{root}/review_feed.parquet").select("ingest_id", "content")
-
-    def tagged(d, r):
-        return {row.ingest_id: (row.themes, row.identified_themes, row.clean)
-                for row in theme_ops.assign_themes(
-                    feed.withColumn("clean", clean_text(F.col("content"), d)), "content", r, d,
-                    ["ingest_id", "clean"]).collect()}
-
-    assert tagged(udf_dict, udf_rules) == tagged(native_dict, native_rules)
-
-
-def test_keyword_hits_scan_path_matches_wide_aggregation(spark, root):
-    import dataclasses
-
-    from pyspark.sql import functions as F
-
-    from reviewlens.operators import themes as theme_ops
-    from reviewlens.plans.common import clean_table, dictionary, rules
-
-    native = rules(spark, root)
-    docs = clean_table(spark, root).select(
-        clean_text(F.col("review"), dictionary(spark, root)).alias("clean"))
-    wide = {tuple(r) for r in theme_ops.keyword_hits(docs, native).collect()}
-    scan = {tuple(r) for r in theme_ops.keyword_hits(
-        docs, dataclasses.replace(native, inline_limit=0)).collect()}
-    assert scan == wide

@@ -19,7 +19,7 @@ def test_positions_are_dense_with_small_blocks(spark):
     # Tiny blocks force many blocks per group, as a hot group would get at scale.
     df = spark.range(0, 5000).select((F.col("id") * 7).alias("key"),
                                      (F.col("id") % 3).alias("grp"))
-    numbered = ordered_positions(df, F.col("grp"), "key", block_rows=100)
+    numbered = ordered_positions(df, F.col("grp"), "key", partitions=7)
     rows = sorted((r.grp, r.key, r.position) for r in numbered.collect())
     assert [r[2] for r in rows] == list(range(1, 5001))
 
@@ -60,7 +60,7 @@ def test_hot_group_is_split_into_blocks(spark):
     df = spark.range(0, 3000).select(
         F.col("id").alias("key"), F.when(F.col("id") % 3 == 0, F.lit(0))
         .otherwise(F.col("id") % 50 + 1).alias("grp"))
-    numbered = ordered_positions(df, F.col("grp"), "key", block_rows=50)
+    numbered = ordered_positions(df, F.col("grp"), "key", partitions=5)
     rows = sorted((r.grp, r.key, r.position) for r in numbered.collect())
     assert [r[2] for r in rows] == list(range(1, 3001))
 
@@ -93,3 +93,51 @@ def test_global_rank_matches_sorted_order(spark):
     want = sorted(((r.name, r.n) for r in df.collect()), key=lambda x: (-x[1], x[0]))
     assert got == want
     assert sorted(r.rank for r in ranked.collect()) == list(range(1, 2001))
+
+
+def test_bank_and_app_names_rank_equal(spark):
+    """Made-up directory: Beta is bank 5's name and bank 3's app; BB is an alias and bank 9's app."""
+    from reviewlens.operators import warehouse as wh
+    directory = spark.createDataFrame([(3, "Alpha", "Beta"), (5, "Beta", None), (7, "Gamma", "Alpha"), (9, "D", "BB")],
+                                      "bank_id bigint, bank_name string, app_name string")
+    aliases = spark.createDataFrame([("BB", "Alpha")], "alias string, bank_name string")
+    found = {r.alias: r.bank_id for r in wh.alias_map(directory, aliases).collect()}
+    assert found == {"Alpha": 7, "Beta": 5, "Gamma": 7, "D": 9, "BB": 3}
+    conflicts = {r.alias: (r.candidates, r.chosen) for r in wh.alias_conflicts(directory, aliases).collect()}
+    assert conflicts == {"Alpha": ([3, 7], 7), "Beta": ([3, 5], 5), "BB": ([3, 9], 3)}
+
+
+def test_outlier_ids_do_not_fill_one_range(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.ordering import ordered_positions
+    df = spark.range(5000).select(F.when(F.col("id") == 0, F.lit(10 ** 15)).otherwise(F.col("id")).alias("key"))
+    numbered = ordered_positions(df, F.lit(0), "key", partitions=5)
+    assert sorted((r.key, r.position) for r in numbered.collect())[-1] == (10 ** 15, 5000)
+    sizes = df.repartitionByRange(5, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 2000
+
+
+def test_load_and_append_twice(spark, small, tmp_path):
+    from reviewlens.sources.warehouse import REVIEWS, Warehouse
+    root = str(tmp_path / "warehouse")
+    first = load.run_load_job(spark, small, root)["summary"]
+    assert load.run_load_job(spark, small, root)["summary"] == first
+    store = Warehouse(spark, root)
+    assert store.read(REVIEWS).count() == first["inserted"]
+    for times in (2, 3):
+        load.run_append_job(spark, small, store.read(REVIEWS), store)
+        ids = [r.review_id for r in store.read(REVIEWS).select("review_id").collect()]
+        assert sorted(ids) == list(range(1, times * first["inserted"] + 1))
+
+
+def test_constraint_violations_are_found(spark):
+    """Made-up facts: one id twice, an unknown bank and a label that is too long."""
+    from reviewlens import schemas
+    from reviewlens.operators import warehouse as wh
+    row = lambda i, bank, label: (i, bank, "t", 5, None, label, None, None, "s")
+    facts = spark.createDataFrame([row(1, 1, "P"), row(1, 1, "P"), row(2, 8, "P"), row(3, 1, "x" * 51), row(4, 1, None)],
+                                  schemas.REVIEW_FACTS)
+    banks = spark.createDataFrame([(1, "A", None)], "bank_id bigint, bank_name string, app_name string")
+    found = sorted((r.review_id, r.rule) for r in wh.constraint_violations(facts, banks).collect())
+    assert found == [(1, "duplicate_review_id"), (1, "duplicate_review_id"), (2, "missing_bank"), (3, "label_too_long")]
