@@ -27,7 +27,7 @@ from reviewlens.session import scratch_path, stage_table
 #: Hashes of the marks before the first and after the last word of a text.
 BEGIN, END = np.uint64(0x5BD1E995A3B7C1D1), np.uint64(0x27D4EB2F165667C5)
 #: Tokens that a counting task holds before it passes its counts on.
-HELD = 4_000_000
+HELD = 1_500_000
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
