@@ -111,4 +111,5 @@ def fit_in_one_task(sample: DataFrame, fit, columns: list[str]) -> bytes:
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(*columns, F.xxhash64("text"))
-    return bytes(ordered.select("text", *columns).mapInArrow(run, "model binary").first()[0])
+    row = ordered.select("text", *columns).mapInArrow(run, "model binary").first()
+    return bytes(row[0]) if row else fit([], {c: np.empty(0) for c in columns})  # Spark skips tasks without rows

@@ -137,7 +137,8 @@ def language_model(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> by
         model = pickle.dumps(fit_segmenter(texts, [x for lang, _ in table for x in lang], pieces))
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
     ordered = rows.repartition(1).sortWithinPartitions("lang", F.xxhash64("text"))
-    return bytes(ordered.mapInArrow(fit, "model binary").first()[0])
+    row = ordered.mapInArrow(fit, "model binary").first()
+    return bytes(row[0]) if row else pickle.dumps(fit_segmenter(pa.array([], pa.string()), [], pieces))
 
 
 class _Identifier:

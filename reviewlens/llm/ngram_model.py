@@ -96,7 +96,7 @@ def _write_pairs(root: str, bits: int):
         before = np.concatenate([np.repeat(first, repeats) for first, repeats, _, _ in parts])
         word = np.concatenate([x[2] for x in parts])
         if not len(word):
-            return pd.DataFrame({"shard": [], "words": [], "kinds": []})
+            return pd.DataFrame({"shard": [], "words": [], "kinds": []}, dtype=object)
         before, word, n = _summed(before, word, np.concatenate([x[3].astype(np.int64) for x in parts]))
         del parts
         first, at = np.unique(before, return_index=True)
@@ -127,7 +127,7 @@ def _write_words(root: str):
         shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["words"]]
         word, count, before = (np.concatenate(x) for x in zip(*parts, strict=True))
         if not len(word):
-            return pd.DataFrame({"words": [], "tokens": [], "pairs": [], "kinds": []})
+            return pd.DataFrame({"words": [], "tokens": [], "pairs": [], "kinds": []}, dtype=object)
         word, _, count, before = _summed(word, np.zeros(len(word), np.uint8), count.astype(np.int64),
                                          before.astype(np.int64))
         write_file(f"{root}/words-{shard}", [word.tobytes()])
