@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.words import SYMBOLS, Words, portions, text_buffer
+from reviewlens.llm.words import SYMBOLS, Words, mix, portions, text_buffer
 
 #: Names of the structure statistics, each between 0 and 1.
 STRUCTURE = ("words", "word_length", "symbols", "digits", "capitals", "line_length", "repeated_lines",
@@ -21,6 +21,11 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+def _first_per_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Places of the distinct hashes of each text."""
+    return np.unique(mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)[1]
+
+
 class TextFeatures:
     """Hashed words and word beginnings of each text of a column, and its structure statistics as levels."""
 
@@ -37,8 +42,7 @@ class TextFeatures:
         ends = symbol & np.append(data[1:] <= 32, True)[:len(data)]
         lines = Words(column, lower=False, separators=np.arange(256) == 10)
         line_text = np.repeat(np.arange(n), lines.counts)
-        distinct = np.unique(np.stack([line_text.astype(np.uint64), lines.hashes]), axis=1)[0]
-        distinct = np.bincount(distinct.astype(np.int64), minlength=n)
+        distinct = np.bincount(line_text[_first_per_text(lines.hashes, line_text)], minlength=n)
         short = np.bincount(line_text[(lines.ends - lines.starts) < 30], minlength=n)
         stats = [np.log1p(words.counts) / 12, _share(total(~SYMBOLS[data]), words.counts) / 16,
                  4 * _share(total(symbol), size), 8 * _share(total((data >= 48) & (data < 58)), size),
@@ -67,27 +71,36 @@ class TextFeatures:
         return pairs // size, pairs % size
 
 
-def telling_words(features: list[TextFeatures], labels: np.ndarray, least: float = 25.0) -> np.ndarray:
+class Sample:
+    """Texts of a bounded sample, whose features are computed anew on each pass to spare memory."""
+
+    def __init__(self, columns: list[pa.Array]):
+        self.columns = columns
+
+    def __iter__(self) -> Iterator[TextFeatures]:
+        return map(TextFeatures, self.columns)
+
+
+def telling_words(features: Sample, labels: np.ndarray, least: float = 25.0) -> np.ndarray:
     """Sorted hashes of the words whose presence depends on the label.
 
     ``least`` is the limit for the log-likelihood ratio of the counts of texts
     with the word under either label; chance passes 25 for about one word in a
     million.
     """
-    if not features:
-        return np.empty(0, np.uint64)
-    words, ones, low = [], [], 0
+    words, counts, low = np.empty(0, np.uint64), np.empty((0, 2), np.int64), 0
     for part in features:
-        pairs = np.unique(np.stack([part.hashes, part.text.astype(np.uint64)]), axis=1) if len(
-            part.hashes) else np.empty((2, 0), np.uint64)
-        words.append(pairs[0])
-        ones.append(labels[low + pairs[1].astype(np.int64)] == 1)
+        first = _first_per_text(part.hashes, part.text)
+        ones = labels[low + part.text[first]] == 1
         low += len(part.levels)
-    words, place = np.unique(np.concatenate(words), return_inverse=True)
-    ones = np.concatenate(ones)
-    total, share = np.bincount(place), (labels == 1).mean()
-    a = np.bincount(place, ones, minlength=len(words))
-    b = total - a
+        words = np.concatenate([words, part.hashes[first]])
+        counts = np.concatenate([counts, np.stack([ones, ~ones], axis=1)])
+        order = np.argsort(words, kind="stable")
+        words = words[order]
+        at = np.flatnonzero(np.append(True, words[1:] != words[:-1])[:len(words)])
+        words, counts = words[at], np.add.reduceat(counts[order], at) if len(at) else counts
+    (a, b), share = counts.T, (labels == 1).mean() if len(labels) else 0.5
+    total = a + b
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.where(a > 0, a * np.log(a / (total * share)), 0)
                      + np.where(b > 0, b * np.log(b / (total * (1 - share))), 0))
@@ -102,14 +115,14 @@ def fixed_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
 def fit_in_one_task(sample: DataFrame, fit, columns: list[str]) -> bytes:
     """Run ``fit`` on the features and columns of a bounded ``sample``; returns its pickled model."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, rows = [], {c: [] for c in columns}
+        texts, rows = [], {c: [] for c in columns}
         for batch in portions(batches):
-            features.append(TextFeatures(batch.column("text")))
+            texts.append(batch.column("text"))
             for c in columns:
                 rows[c].append(batch.column(c).to_numpy(zero_copy_only=False))
-        model = fit(features, {c: np.concatenate(v) if v else np.empty(0) for c, v in rows.items()})
+        model = fit(Sample(texts), {c: np.concatenate(v) if v else np.empty(0) for c, v in rows.items()})
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(*columns, F.xxhash64("text"))
     row = ordered.select("text", *columns).mapInArrow(run, "model binary").first()
-    return bytes(row[0]) if row else fit([], {c: np.empty(0) for c in columns})  # Spark skips tasks without rows
+    return bytes(row[0]) if row else fit(Sample([]), {c: np.empty(0) for c in columns})  # Spark skips tasks without rows

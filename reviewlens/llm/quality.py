@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.features import (LEVELS, STRUCTURE, TextFeatures, fit_in_one_task, fixed_sample,
+from reviewlens.llm.features import (LEVELS, STRUCTURE, Sample, TextFeatures, fit_in_one_task, fixed_sample,
                                      telling_words)
 from reviewlens.llm.words import portions
 
@@ -40,7 +40,7 @@ def machine(text: np.ndarray, feature: np.ndarray, n: int, model: dict) -> tuple
     return model["bias"] + linear + ((summed ** 2).sum(axis=1) - squares) / 2, value, summed
 
 
-def fit_machine(features: list[TextFeatures], labels: np.ndarray, steps: int = STEPS) -> dict:
+def fit_machine(features: Sample, labels: np.ndarray, steps: int = STEPS) -> dict:
     """Fit by logistic loss with Adagrad over small batches; the same rows give the same model."""
     random = np.random.default_rng(3)
     words = telling_words(features, labels)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.features import (LEVELS, STRUCTURE, TextFeatures, fit_in_one_task, fixed_sample,
+from reviewlens.llm.features import (LEVELS, STRUCTURE, Sample, TextFeatures, fit_in_one_task, fixed_sample,
                                      telling_words)
 from reviewlens.llm.words import portions
 
@@ -31,7 +31,7 @@ def raw_scores(text: np.ndarray, feature: np.ndarray, n: int, model: dict) -> np
     return model["bias"] + np.bincount(text, model["weights"][feature], minlength=n)
 
 
-def fit_scores(features: list[TextFeatures], toxic: np.ndarray, prior: float, steps: int = STEPS) -> dict:
+def fit_scores(features: Sample, toxic: np.ndarray, prior: float, steps: int = STEPS) -> dict:
     """Linear model over word presence, by logistic loss; ``toxic`` is 1 for confirmed examples, else 0."""
     words = telling_words(features, toxic, 16)
     skipped = len(STRUCTURE) * LEVELS  # structure says nothing about tone
