@@ -11,6 +11,12 @@ from reviewlens.sources.tables import table_path
 from reviewlens.streaming import feed as streams
 
 
+def _feed_path(root: str) -> str:
+    """The feed table as a pattern: a stream refuses the plain path of a table that is a single file."""
+    path = table_path(root, "review_feed")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -20,7 +26,7 @@ def _run(query) -> None:
 def stream_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-clean")
     sink = f"{work}/clean"
-    _run(streams.start_clean(spark, table_path(root, "review_feed"), tables(spark, root).bank_apps,
+    _run(streams.start_clean(spark, _feed_path(root), tables(spark, root).bank_apps,
                              sink, f"{work}/checkpoint"))
     return spark.read.schema(schemas.CLEAN_REVIEWS).parquet(sink)
 
@@ -28,7 +34,7 @@ def stream_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_rating_by_bank(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-monthly")
     result = f"{work}/monthly"
-    _run(streams.start_monthly_rating(spark, table_path(root, "review_feed"),
+    _run(streams.start_monthly_rating(spark, _feed_path(root),
                                       tables(spark, root).bank_apps, result,
                                       f"{work}/checkpoint"))
     return streams.read_monthly_rating(spark, result).select("bank", "month", "reviews",
@@ -38,6 +44,6 @@ def stream_monthly_rating_by_bank(spark: SparkSession, root: str) -> DataFrame:
 def stream_theme_tagging(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream-themes")
     sink = f"{work}/themes"
-    _run(streams.start_theme_tagging(spark, table_path(root, "review_feed"), rules(spark, root),
+    _run(streams.start_theme_tagging(spark, _feed_path(root), rules(spark, root),
                                      dictionary(spark, root), sink, f"{work}/checkpoint"))
     return spark.read.parquet(sink).select("ingest_id", "themes", "identified_themes")
