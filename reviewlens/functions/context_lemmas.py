@@ -1,63 +1,88 @@
-"""Lemmatisation that looks at each word's left neighbour.
-
-A word form such as 'updates' or 'waiting' is a verb in 'it updates' or
-'keeps waiting' but a noun in 'the updates' or 'the waiting'. This cleaner
-tags each word from the word before it, using a small closed list of
-determiners, possessives and noun-modifying adjectives, and then picks the
-base form by tag:
-
-* after a noun marker, only plural forms (ending in 's') are reduced, so
-  'the waiting' keeps 'waiting' while 'the updates' becomes 'update';
-* elsewhere the word is read as a verb or other word and every known form
-  is reduced ('keeps waiting' becomes 'keep wait').
-
-Tagging is a deterministic heuristic, not a trained statistical tagger; it
-runs as native array expressions with no Python per row. Digits, stop words
-and separators are handled exactly as in ``functions.text``.
+"""Lemmatisation by a statistical tagger fitted on annotated sentences.
+
+'left' is the verb 'leave' in 'they left' and an adjective in 'the left
+button'. A hidden Markov model tags each word from its own form and the tag
+before it, over the whole review; the base form is then the one that the word
+has most often under its tag. Words that the sentences lack are tagged by their
+ending, and take their base form from the lemma table. Digits, stop words and
+separators are handled as in ``functions.text``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.binding import bind
-from reviewlens.functions.text import DIGIT_PATTERN, RUN_PATTERN, CleaningDictionary
-
-# Left neighbours that mark the next word as a noun: articles, determiners,
-# possessives and adjectives that commonly precede nouns in app reviews.
-NOUN_MARKERS = (
-    "a", "an", "the", "this", "that", "these", "those", "my", "your", "our", "their", "his",
-    "her", "its", "every", "each", "some", "any", "many", "few", "no", "new", "old", "mobile",
-    "online", "recent", "latest")
-
-
-def context_clean_tokens(text: Column, dictionary: CleaningDictionary,
-                         noun_markers: tuple[str, ...] = NOUN_MARKERS) -> Column:
-    """Cleaned tokens with base forms chosen by the preceding word."""
-    stops = list(dictionary.stop_words)
-    markers = list(noun_markers)
-    if dictionary.lemmas:
-        lemma_map = F.create_map(*[F.lit(v) for pair in dictionary.lemmas for v in pair])
-    else:
-        lemma_map = F.create_map().cast("map<string,string>")
-
-    def lemmatise(runs: Column) -> Column:
-        def base_form(token: Column, index: Column) -> Column:
-            previous = F.when(index > 0, F.element_at(runs, index))
-            noun = F.coalesce(previous.isin(markers), F.lit(False))
-            lemma = F.try_element_at(lemma_map, token)
-            reduce = lemma.isNotNull() & (~noun | token.endswith("s"))
-            keep = ~token.rlike(DIGIT_PATTERN)
-            if stops:
-                keep = keep & ~token.isin(stops)
-            return F.when(keep, F.when(reduce, lemma).otherwise(token))
-
-        return F.array_compact(F.transform(runs, base_form))
-
-    runs = F.regexp_extract_all(F.lower(text), F.lit(RUN_PATTERN), 0)
-    return F.coalesce(bind(runs, lemmatise), F.array().cast("array<string>"))
-
-
-def context_clean_text(text: Column, dictionary: CleaningDictionary) -> Column:
-    return F.array_join(context_clean_tokens(text, dictionary), " ")
+from reviewlens.functions.text import RUN_PATTERN, CleaningDictionary
+
+# Letters of an unknown word's ending that suggest its tag, and the weight of one unseen case.
+ENDING, UNSEEN = 3, 0.1
+
+
+class Tagger:
+    """Tag and lemma statistics: ``counts`` has rows (word, lemma, tag, previous tag or None, n)."""
+
+    def __init__(self, counts: Sequence[tuple[str, str, str, str | None, int]]):
+        words, endings, lemmas = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+        self.tags = sorted({tag for _, _, tag, _, _ in counts})
+        place = {tag: i for i, tag in enumerate(self.tags)}
+        size = len(self.tags)
+        steps = np.full((size + 1, size), UNSEEN)  # the last row starts a sentence
+        for word, lemma, tag, previous, n in counts:
+            words[word][tag] += n
+            endings[word[-ENDING:]][tag] += n
+            lemmas[word, tag][lemma] += n
+            steps[place.get(previous, size), place[tag]] += n
+        self.steps = np.log(steps / steps.sum(axis=1, keepdims=True)) if size else steps
+        totals = steps.sum(axis=0)
+        # The chance of a word under each tag, but for a factor that is the same for all tags.
+        fit = lambda seen: np.log((np.array([seen[tag] for tag in self.tags]) + UNSEEN) / totals)
+        self.words, self.endings = ({k: fit(v) for k, v in table.items()} for table in (words, endings))
+        self.lemmas = {key: min(seen, key=lambda lemma: (-seen[lemma], lemma)) for key, seen in lemmas.items()}
+
+    def tag(self, words: Sequence[str]) -> list[str]:
+        """The likeliest tags of a sequence of words."""
+        if not words or not self.tags:
+            return [""] * len(words)
+        level = np.zeros(len(self.tags))
+        best, back = self.steps[-1], []
+        for i, word in enumerate(words):
+            if i:
+                paths = best[:, None] + self.steps[:-1]
+                back.append(paths.argmax(axis=0))
+                best = paths.max(axis=0)
+            best = best + self.words.get(word, self.endings.get(word[-ENDING:], level))
+        at = [int(best.argmax())]
+        for origin in reversed(back):
+            at.append(int(origin[at[-1]]))
+        return [self.tags[i] for i in reversed(at)]
+
+
+def fit_tagger(sentences: DataFrame) -> Tagger:
+    """Count words, lemmas and neighbouring tags in Spark; the counts grow with the vocabulary only."""
+    each = sentences.select("tags", F.posexplode(F.arrays_zip("words", "lemmas", "tags")).alias("at", "token"))
+    tokens = each.select("token.words", "token.lemmas", F.col("token.tags").alias("tag"),
+                         F.get("tags", F.col("at") - 1).alias("previous")).dropna(subset=["words", "lemmas", "tag"])
+    return Tagger([tuple(r) for r in tokens.groupBy("words", "lemmas", "tag", "previous").count().collect()])
+
+
+def context_clean_text(text: Column, dictionary: CleaningDictionary, tagger: Tagger) -> Column:
+    """Cleaned text with base forms chosen by context; '' for null or blank text."""
+    stops, table = frozenset(dictionary.stop_words), dict(dictionary.lemmas)
+
+    def clean(words: list[str] | None) -> str:
+        words = words or []
+        return " ".join(tagger.lemmas.get((word, tag)) or table.get(word) or word
+                        for word, tag in zip(words, tagger.tag(words), strict=True)
+                        if word not in stops and not any(c.isdecimal() for c in word))
+
+    @F.arrow_udf("string")
+    def lemmatise(runs: pa.Array) -> pa.Array:
+        return pa.array(map(clean, runs.to_pylist()), pa.string())
+
+    return lemmatise(F.regexp_extract_all(F.lower(text), F.lit(RUN_PATTERN), 0))

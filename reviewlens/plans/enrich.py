@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.functions import star_classifier
+from reviewlens.functions.context_lemmas import context_clean_text, fit_tagger
 from reviewlens.functions.sentiment import LexiconBackend, ModelBackend
-from reviewlens.operators import insights, sentiment, terms, themes
+from reviewlens.operators import effects, insights, sentiment, terms, themes
 from reviewlens.plans.common import clean_table, dictionary, rules, tables
 from reviewlens.session import scratch_path, stage_table
 from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
@@ -75,11 +76,10 @@ def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned text of each distinct landed record, base forms chosen by context."""
-    from reviewlens.functions.context_lemmas import context_clean_text
-    records = terms.distinct_records(tables(spark, root).review_feed, "content")
-    return records.select("ingest_id", context_clean_text(F.col("content"), dictionary(spark, root))
-                          .alias("clean_review"))
+    """Cleaned text of each distinct landed record, base forms chosen by a tagger that reads the context."""
+    t = tables(spark, root)
+    clean = context_clean_text(F.col("content"), dictionary(spark, root), fit_tagger(t.annotated_sentences))
+    return terms.distinct_records(t.review_feed, "content").select("ingest_id", clean.alias("clean_review"))
 
 
 def review_ngrams(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +117,13 @@ def assign_review_themes(spark: SparkSession, root: str) -> DataFrame:
                                 dictionary(spark, root), ["ingest_id"])
 
 
+def theme_rating_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Stars that each theme adds or costs in the clean reviews, other themes accounted for."""
+    theme_rules = rules(spark, root)
+    tagged = themes.assign_themes(clean_table(spark, root), "review", theme_rules, dictionary(spark, root), ["rating"])
+    return effects.theme_rating_effects(tagged, theme_rules.fallback)
+
+
 def theme_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.functions.text import clean_text
     docs = clean_table(spark, root).select(

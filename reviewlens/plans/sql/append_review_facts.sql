@@ -25,7 +25,8 @@ checked AS (
     SELECT *,
         CASE
           WHEN resolved IS NULL THEN 'unknown_bank'
-          WHEN rating_text IS NULL OR NOT regexp_full_match(rating_text, '[+-]?[0-9]+') THEN 'bad_rating'
+          WHEN rating_text IS NULL OR NOT regexp_full_match(rating_text, '[+-]?[0-9]+')
+               OR TRY_CAST(rating_text AS INTEGER) IS NULL THEN 'bad_rating'
           WHEN NOT (sentiment_score IS NULL OR regexp_full_match(sentiment_score, '[\t\n\x0B\f\r\x{85}\p{Z}]*')
                     OR lower(score_text) = 'nan'
                     OR regexp_full_match(score_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))

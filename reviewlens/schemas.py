@@ -55,6 +55,11 @@ STOP_WORDS = _schema(("word", StringType()))
 
 LEMMA_FORMS = _schema(("form", StringType()), ("lemma", StringType()))
 
+# Sentences annotated word by word, for fitting a tagger.
+ANNOTATED_SENTENCES = _schema(
+    ("sentence_id", LongType()), ("words", ArrayType(StringType())),
+    ("lemmas", ArrayType(StringType())), ("tags", ArrayType(StringType())))
+
 TABLES: dict[str, StructType] = {
     "review_feed": REVIEW_FEED,
     "review_handoff": REVIEW_HANDOFF,
@@ -65,6 +70,7 @@ TABLES: dict[str, StructType] = {
     "theme_rules": THEME_RULES,
     "stop_words": STOP_WORDS,
     "lemma_forms": LEMMA_FORMS,
+    "annotated_sentences": ANNOTATED_SENTENCES,
 }
 
 # Stage schemas.

@@ -143,16 +143,3 @@ def test_feed_drivers_pain_points(spark, root):
                 for i, (theme, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0].encode()))[:3])}
     got = {tuple(r) for r in enrich.feed_drivers_pain_points(spark, root).collect()}
     assert got == expected
-
-
-def test_context_lemmas_depend_on_previous_word(spark):
-    from reviewlens.functions.context_lemmas import context_clean_text
-    dictionary = CleaningDictionary(stop_words=("the", "it", "keep", "is"),
-                                    lemmas=(("updates", "update"), ("waiting", "wait"),
-                                            ("updating", "update")))
-    # Made-up review sentences.
-    texts = ["the waiting is long", "keep waiting", "the updates", "it updates daily",
-             "the updating 2x", None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(context_clean_text(df.t, dictionary)).collect()]
-    assert got == ["waiting long", "wait", "update", "update daily", "updating", ""]

@@ -141,3 +141,33 @@ def test_constraint_violations_are_found(spark):
     banks = spark.createDataFrame([(1, "A", None)], "bank_id bigint, bank_name string, app_name string")
     found = sorted((r.review_id, r.rule) for r in wh.constraint_violations(facts, banks).collect())
     assert found == [(1, "duplicate_review_id"), (1, "duplicate_review_id"), (2, "missing_bank"), (3, "label_too_long")]
+
+
+def test_refresh_keeps_every_enriched_review(spark, odd, small, tmp_path):
+    from collections import Counter
+
+    from reviewlens.plans import enrich
+    from reviewlens.sources.warehouse import BANKS, REJECTS, REVIEWS, Warehouse
+    root = str(tmp_path / "warehouse")
+    load.run_refresh_job(spark, odd, root)  # an earlier state of the feed
+    store = load.run_refresh_job(spark, small, root)
+    banks = {r.alias: r.bank_id for r in load.bank_alias_map(spark, small).collect()}
+    enriched = enrich.enrich_reviews(spark, small).collect()
+    want = Counter((banks[r.bank], r.review or None, r.rating, r.date, r.sentiment_label, r.identified_themes)
+                   for r in enriched if r.bank in banks)
+    facts = Warehouse(spark, root).read(REVIEWS).collect()
+    assert want == Counter((r.bank_id, r.review_text, r.rating, str(r.review_date), r.sentiment_label,
+                            r.identified_themes) for r in facts)
+    assert sorted(r.review_id for r in facts) == list(range(1, len(facts) + 1))
+    assert all(r.sentiment_score is None for r in facts if not (r.review_text or "").strip())
+    assert store.read(REJECTS).count() == len(enriched) - len(facts)
+    assert store.read(BANKS).count() == spark.read.parquet(f"{small}/bank_directory.parquet").count()
+    assert tuple(spark.read.parquet(f"{store.version}/reports/summary").first()) == (len(enriched), len(facts))
+
+
+def test_rating_beyond_the_stored_type_is_refused(spark):
+    from reviewlens.operators import warehouse as wh
+    rows = spark.createDataFrame([(1, "A", "5"), (2, "A", "9999999999")], "line_no bigint, bank string, rating string")
+    handoff = rows.withColumns({c: F.lit(None).cast("string") for c in ("sentiment_score", "sentiment_label")})
+    checked = wh.validate_handoff(handoff, spark.createDataFrame([("A", 1)], "alias string, bank_id bigint"))
+    assert [tuple(r) for r in wh.rejects(checked).collect()] == [(2, wh.REJECT_BAD_RATING)]
