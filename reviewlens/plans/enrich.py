@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.functions import star_classifier
-from reviewlens.functions.context_lemmas import context_clean_text, fit_tagger
+from reviewlens.functions.context_lemmas import context_clean_text
 from reviewlens.functions.sentiment import LexiconBackend, ModelBackend
+from reviewlens.functions.tagger import fit_tagger, tagged_clean_text
 from reviewlens.operators import effects, insights, sentiment, terms, themes
 from reviewlens.plans.common import clean_table, dictionary, rules, tables
 from reviewlens.session import scratch_path, stage_table
@@ -76,9 +77,16 @@ def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned text of each distinct landed record, base forms chosen by a tagger that reads the context."""
+    """Cleaned text of each distinct landed record, base forms chosen by context."""
+    records = terms.distinct_records(tables(spark, root).review_feed, "content")
+    return records.select("ingest_id", context_clean_text(F.col("content"), dictionary(spark, root))
+                          .alias("clean_review"))
+
+
+def lemmatize_with_tagger(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`lemmatize_in_context`, by a statistical tagger fitted on annotated sentences."""
     t = tables(spark, root)
-    clean = context_clean_text(F.col("content"), dictionary(spark, root), fit_tagger(t.annotated_sentences))
+    clean = tagged_clean_text(F.col("content"), dictionary(spark, root), fit_tagger(t.annotated_sentences))
     return terms.distinct_records(t.review_feed, "content").select("ingest_id", clean.alias("clean_review"))
 
 

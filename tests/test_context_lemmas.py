@@ -3,7 +3,7 @@
 import zlib
 from collections import defaultdict
 
-from reviewlens.functions.context_lemmas import context_clean_text, fit_tagger
+from reviewlens.functions.tagger import tagged_clean_text, fit_tagger
 from reviewlens.functions.text import CleaningDictionary
 from reviewlens.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def test_cleaning_with_context(spark):
     dictionary = CleaningDictionary(stop_words=("the", "they"), lemmas=(("crashes", "crash"),))
     texts = ["They LEFT!", "the left button", "the left crashes 5star", "", "  ", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(context_clean_text(df.t, dictionary, tagger)).collect()]
+    got = [r[0] for r in df.select(tagged_clean_text(df.t, dictionary, tagger)).collect()]
     assert got == ["leave", "left button", "left crash", "", "", ""]
 
 
@@ -39,5 +39,5 @@ def test_no_sentences(spark):
     empty = "sentence_id long, words array<string>, lemmas array<string>, tags array<string>"
     tagger = fit_tagger(spark.createDataFrame([], empty))
     df = spark.createDataFrame([("bugs here",)], "t string")
-    clean = context_clean_text(df.t, CleaningDictionary(lemmas=(("bugs", "bug"),)), tagger)
+    clean = tagged_clean_text(df.t, CleaningDictionary(lemmas=(("bugs", "bug"),)), tagger)
     assert df.select(clean).first()[0] == "bug here"
