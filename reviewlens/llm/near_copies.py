@@ -13,6 +13,7 @@ look alike), and full sets meet once per group of linked texts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from reviewlens.session import stage_table
 BANDS, ROWS, BITS = 24, 5, 4
 #: Largest bucket or group whose members are compared with each other in one task.
 BLOCK = 4096
+#: Counters that shingles share when their frequency is estimated.
+COUNTERS = 1 << 18
 
 _RANDOM = np.random.default_rng(11)
 _BAND_CODES = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -135,10 +138,10 @@ def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
                                       ["a", "b"])
 
 
-def _confirm(percent: int):
+def _confirm(percent: int, limit: int):
     """Links of each group on full sets: intersection * 100 >= union * percent."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, run in _runs(batches, "part", BLOCK):
+        for _, run in _runs(batches, "part", limit):
             ids = run.column("doc_id").to_numpy()
             sets = Words(run.column("text")).shingles()
             sizes = np.array([len(s) for s in sets])
@@ -166,6 +169,81 @@ def _confirm(percent: int):
     return links
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in portions(batches):
+        flat = np.concatenate(Words(batch.column("text")).shingles())
+        counts += np.bincount((flat % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """The rarest shingles of each text, as many as it takes for similar texts to share one.
+
+    Ordered alike, two sets that overlap enough share one of their first
+    shingles. The smaller set needs fewer of them, marked ``few``.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            values, few, sizes = [], [], []
+            for shingles in Words(batch.column("text")).shingles():
+                n = len(shingles)
+                common = counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                first = np.argsort(common, kind="stable")[:n + 1 + -percent * n // 100]
+                shared = common[first] > 1
+                values.append(shingles[first][shared])
+                few.append(np.flatnonzero(shared) < n + 1 + -2 * percent * n // (100 + percent))
+                sizes.append(len(values[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
+                 pa.array(np.concatenate(values).view(np.int64)), pa.array(np.concatenate(few))],
+                ["doc_id", "shingle", "few"])
+    return rarest
+
+
+def _links_between(docs: DataFrame, found: DataFrame, percent: int) -> DataFrame | None:
+    """Links between the components ``found`` (id, component, label) within each large group, None if all are whole.
+
+    Texts that share a rare shingle form parts. In each part, every text
+    outside the largest component meets every other text in some block.
+    """
+    spark = docs.sparkSession
+    open_ = found.groupBy("component").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    found = stage_table(found.join(open_, "component", "left_semi").select("id", "label"), "near-open")
+    if not found.take(1):
+        return None
+    texts = stage_table(docs.join(found, docs.doc_id == found.id).select("doc_id", "text"), "near-open-texts")
+    counts = np.zeros(COUNTERS, np.int64)
+    for counter, n in texts.mapInArrow(_tally, "counter long, n long").groupBy("counter").agg(F.sum("n")).collect():
+        counts[counter] = n
+    shared = spark.sparkContext.broadcast(counts)
+    rare = stage_table(texts.mapInArrow(lambda batches: _rarest(percent, shared.value)(batches),
+                                        "doc_id long, shingle long, few boolean"), "near-rare")
+    hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"),
+                                       F.max("few").alias("few")).where("few and a < last").select("shingle", "a")
+    parts = stage_table(components(rare.join(hubs, "shingle").select("a", F.col("doc_id").alias("b")))
+                        .toDF("id", "part").join(found, "id"), "near-parts")
+    sizes = parts.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("part").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main")).where("size > main.n")
+    blocks = lambda n: F.ceil(4 * n / BLOCK)
+    cell = lambda i, j: F.xxhash64("part", i, j)
+    place = F.xxhash64("id")
+    dealt = parts.join(sizes, "part").withColumns({
+        "outer": blocks(F.col("size") - F.col("main.n")), "all": blocks(F.col("size"))}).select("id", F.explode(
+            F.array_distinct(F.concat(
+                F.transform(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1),
+                            lambda i: cell(i, F.pmod(place, F.col("all")))),
+                F.when(F.col("label") != F.col("main.label"), F.transform(
+                    F.sequence(F.lit(0).cast("long"), F.col("all") - 1),
+                    lambda j: cell(F.pmod(place, F.col("outer")), j))).otherwise(
+                        F.array().cast("array<bigint>"))))).alias("part"))
+    met = texts.join(dealt, texts.doc_id == dealt.id).select("part", "doc_id", "text")
+    return met.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
+        _confirm(percent, sys.maxsize), "a long, b long")
+
+
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -178,7 +256,8 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Two sets of similarity 0.85 share none of the 24 keys in fewer than one of
     a million cases. The estimate sets candidates aside only 4.5 standard
     errors below the limit. Groups over 4,096 different texts are compared by
-    bucket, so that no task holds a group of unbounded size.
+    bucket, so that no task holds a group of unbounded size; what is still
+    apart then meets wherever texts share one of their rarest shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage_table(docs.mapInArrow(
@@ -207,7 +286,14 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         parts = parts.join(large, "component", "left_anti").select("id", "component", "part").union(split)
     texts = docs.join(parts, docs.doc_id == parts.id).select("part", "doc_id", "text")
     linked = components(texts.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
-        _confirm(percent), "a long, b long"))
+        _confirm(percent, BLOCK), "a long, b long"))
+    if large.take(1):
+        linked = stage_table(linked, "near-linked")
+        found = groups.join(large, "component", "left_semi").join(
+            linked.toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
+        between = _links_between(docs, found, percent)
+        if between is not None:
+            linked = components(linked.toDF("a", "b").union(between))
     labels = first.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     labels = stage_table(labels, "near-labels")

@@ -80,6 +80,19 @@ def test_near_copies_match_brute_force(docs, monkeypatch, block):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_far_apart_in_a_large_template_group(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    rng = random.Random(3)
+    words = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    page, shared = words(182), [words(8) for _ in range(150)]
+    # Every page is 80% like the others, and 87% like the one 150 places on.
+    rows = [(i, " ".join(page[:90] + shared[i % 150] + words(10) + page[90:])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    label, _ = _components(docs.collect())
+    assert set(label.values()) == set(range(150))
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs).collect()} == label
+
+
 def test_exact_copies_match_brute_force(docs):
     plain = {r.doc_id: exact(r.text) for r in docs.collect()}
     groups = collections.defaultdict(list)
