@@ -29,8 +29,8 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_copies(docs)
+    """Keep one document of each group of texts that share 80% of their shingles."""
+    return drop_near_copies(docs, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Near-copy detection with b-bit MinHash.
 
 Every text becomes the set of its distinct five-word shingles. 128 minima per
-set give 24 band keys of five minima; texts that share a key are candidates.
+set give 24 band keys of five minima, or more keys of fewer minima for a limit
+under 85%; texts that share a key are candidates.
 Of each minimum only the low four bits are kept, packed into 64 bytes, and
 equal nibbles, corrected for chance collisions, estimate the similarity of two
 candidates. Links are then decided on the full shingle sets.
@@ -26,14 +27,15 @@ from reviewlens.llm.minhash import PERMUTATIONS, minima
 from reviewlens.llm.words import Words, mix, portions
 from reviewlens.session import stage_table
 
-BANDS, ROWS, BITS = 24, 5, 4
+#: Minima that go into band keys, and the bits kept of each minimum.
+KEYED, BITS = 120, 4
 #: Largest bucket or group whose members are compared with each other in one task.
 BLOCK = 4096
 #: Counters that shingles share when their frequency is estimated.
 COUNTERS = 1 << 18
 
 _RANDOM = np.random.default_rng(11)
-_BAND_CODES = _RANDOM.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_CODES = _RANDOM.integers(0, 1 << 63, KEYED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def packed(low: np.ndarray) -> np.ndarray:
@@ -50,25 +52,32 @@ def likeness(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal / PERMUTATIONS - chance) / (1 - chance)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        sets = Words(batch.column("text")).shingles()
-        keys, bits, digests = [], [], []
-        for shingles in sets:
-            if not len(shingles):
-                keys.append(None), bits.append(None), digests.append(None)
-                continue
-            low = minima(shingles)
-            rows = low[:BANDS * ROWS].astype(np.uint64).reshape(BANDS, ROWS)
-            keys.append(mix((rows * _BAND_CODES).sum(axis=1)).view(np.int64))
-            bits.append(packed(low).tobytes())
-            place = mix(shingles + np.uint64(1))
-            digests.append(np.array([shingles.sum(), place.sum()], np.uint64).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-             pa.array(bits, pa.binary())],
-            ["doc_id", "n_shingles", "digest", "keys", "bits"])
+def band_rows(percent: int) -> int:
+    """Minima in a band key, so that texts at the limit share no key in fewer than one of a million cases."""
+    return next((n for n in (5, 4, 3, 2) if (1 - (percent / 100) ** n) ** (KEYED // n) < 1e-6), 1)
+
+
+def _sign(rows: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            sets = Words(batch.column("text")).shingles()
+            keys, bits, digests = [], [], []
+            for shingles in sets:
+                if not len(shingles):
+                    keys.append(None), bits.append(None), digests.append(None)
+                    continue
+                low = minima(shingles)
+                coded = low[:KEYED].astype(np.uint64) * _BAND_CODES
+                keys.append(mix(coded.reshape(-1, rows).sum(axis=1)).view(np.int64))
+                bits.append(packed(low).tobytes())
+                place = mix(shingles + np.uint64(1))
+                digests.append(np.array([shingles.sum(), place.sum()], np.uint64).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "keys", "bits"])
+    return sign
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[tuple[bool, pa.Table]]:
@@ -253,15 +262,15 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     have no shingles and are linked with nothing; rows without a doc_id are
     kept, with a null component. Repeated rows share a component.
 
-    Two sets of similarity 0.85 share none of the 24 keys in fewer than one of
-    a million cases. The estimate sets candidates aside only 4.5 standard
+    Two sets at the limit share none of their keys in fewer than one of a
+    million cases, for limits of 11% or more. The estimate sets candidates aside only 4.5 standard
     errors below the limit. Groups over 4,096 different texts are compared by
     bucket, so that no task holds a group of unbounded size; what is still
     apart then meets wherever texts share one of their rarest shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage_table(docs.mapInArrow(
-        _sign, "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary"),
+        _sign(band_rows(percent)), "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary"),
         "near-signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     first = stage_table(usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")),

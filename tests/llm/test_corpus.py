@@ -249,6 +249,15 @@ def test_empty_tables(empty):
     assert ngram_model.score(empty, ngram_model.fit(empty)).count() == 0
 
 
+def test_pipeline_keeps_one_of_two_texts_that_are_82_percent_alike(spark):
+    words = [str(i) for i in range(200)]
+    other = words[:90] + [f"x{i}" for i in range(15)] + words[105:]
+    a, b = _shingles(" ".join(words)), _shingles(" ".join(other))
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_stages_keep_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     count = docs.count()
