@@ -253,20 +253,11 @@ def _links_between(docs: DataFrame, found: DataFrame, percent: int) -> DataFrame
         _confirm(percent, sys.maxsize), "a long, b long")
 
 
-def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Group documents whose shingle sets overlap by ``percent`` of their union or more.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable
-    over links, itself included) and kept (doc_id = component_id), one row per
-    row of ``docs``. Only doc_id and text are read. Null, empty and blank texts
-    have no shingles and are linked with nothing; rows without a doc_id are
-    kept, with a null component. Repeated rows share a component.
+def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all rows, the first doc_id of each different text, and links (a, b) between those.
 
-    Two sets at the limit share none of their keys in fewer than one of a
-    million cases, for limits of 11% or more. The estimate sets candidates aside only 4.5 standard
-    errors below the limit. Groups over 4,096 different texts are compared by
-    bucket, so that no task holds a group of unbounded size; what is still
-    apart then meets wherever texts share one of their rarest shingles.
+    Links are confirmed on full sets and connect all similar texts, directly
+    or over others.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage_table(docs.mapInArrow(
@@ -294,15 +285,34 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
             "id", "component", F.xxhash64("component", "key").alias("part"))
         parts = parts.join(large, "component", "left_anti").select("id", "component", "part").union(split)
     texts = docs.join(parts, docs.doc_id == parts.id).select("part", "doc_id", "text")
-    linked = components(texts.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
-        _confirm(percent, BLOCK), "a long, b long"))
+    links = stage_table(texts.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
+        _confirm(percent, BLOCK), "a long, b long"), "near-links")
     if large.take(1):
-        linked = stage_table(linked, "near-linked")
         found = groups.join(large, "component", "left_semi").join(
-            linked.toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
+            components(links).toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
         between = _links_between(docs, found, percent)
         if between is not None:
-            linked = components(linked.toDF("a", "b").union(between))
+            links = links.union(stage_table(between, "near-links"))
+    return signed, first, links
+
+
+def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Group documents whose shingle sets overlap by ``percent`` of their union or more.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable
+    over links, itself included) and kept (doc_id = component_id), one row per
+    row of ``docs``. Only doc_id and text are read. Null, empty and blank texts
+    have no shingles and are linked with nothing; rows without a doc_id are
+    kept, with a null component. Repeated rows share a component.
+
+    Two sets at the limit share none of their keys in fewer than one of a
+    million cases, for limits of 11% or more. The estimate sets candidates aside only 4.5 standard
+    errors below the limit. Groups over 4,096 different texts are compared by
+    bucket, so that no task holds a group of unbounded size; what is still
+    apart then meets wherever texts share one of their rarest shingles.
+    """
+    signed, first, links = near_links(docs, percent)
+    linked = components(links)
     labels = first.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     labels = stage_table(labels, "near-labels")

@@ -50,19 +50,22 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _components(rows):
+def _components(rows, percent=85):
     sets = {r.doc_id: _shingles(r.text) for r in rows}
-    label = {i: i for i in sets}
+    return _labels(sets, [(a, b) for a in sets for b in sets if a < b and sets[a] and
+                          100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]), sets
+
+
+def _labels(ids, links):
+    label = {i: i for i in ids}
     changed = True
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and
-             100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in links:
             low = min(label[a], label[b])
             changed |= label[a] != low or label[b] != low
             label[a] = label[b] = low
-    return label, sets
+    return label
 
 
 def test_word_hashes_tell_words_apart():
@@ -187,6 +190,18 @@ def test_fingerprints(docs):
         assert r.similarity == pytest.approx(len(a & b) / len(a | b)) and r.similarity >= 0.8
 
 
+def test_similar_documents_connect_all_that_are_alike(spark, docs):
+    rng = random.Random(4)
+    words = lambda n: [str(rng.randrange(10**9)) for _ in range(n)]
+    page = words(160)
+    # The last two are 85% alike; the 40 before them hold the same page, but are under 75% like any other.
+    rows = [(i, " ".join(page + words(50 if i < 40 else 14))) for i in range(42)]
+    for table in (spark.createDataFrame(rows, "doc_id long, text string"), docs):
+        label, sets = _components(table.collect(), 80)
+        links = fingerprints.similar_documents(table).collect()
+        assert _labels(sets, [(r.like_id, r.doc_id) for r in links]) == label
+
+
 def test_language_of_unseen_texts(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     model = language.language_model(docs.where("doc_id % 3 > 0"), language.default_vocabulary())
