@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (exact_copies, language, mixture, near_copies, ngram_model, packing, quality, toxicity,
-                            warc)
+from reviewlens.llm import (exact_copies, language, mixture, near_copies, near_vectors, ngram_model, packing, phrases,
+                            quality, toxicity, warc)
 from reviewlens.session import scratch_path
 
 
@@ -93,3 +93,13 @@ def score_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held = _table(spark, tables_dir, "documents"), _fold(7) == 2
     scored = ngram_model.score(docs, ngram_model.fit(docs.where(~held)))
     return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two and three words in each language whose words belong together most."""
+    return phrases.phrases(_table(spark, tables_dir, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with the same label and a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
