@@ -26,9 +26,9 @@ from reviewlens.session import stage_table
 #: Characters that end a piece of text; no phrase crosses them.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 #: Windows that a counting task holds before it passes their counts on.
-HELD = 2_000_000
+HELD = 1_000_000
 #: Bytes of text whose windows are added up in one task.
-SHARE = 24 << 20
+SHARE = 6 << 20
 
 
 def _windows(batch: pa.RecordBatch, longest: int) -> np.ndarray:
