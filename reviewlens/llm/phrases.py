@@ -47,36 +47,58 @@ def _windows(batch: pa.RecordBatch, longest: int) -> np.ndarray:
     return out
 
 
-def _starts(keys: np.ndarray) -> np.ndarray:
-    """Where a column differs from the one before."""
-    new = np.ones(keys.shape[1], bool)
-    new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-    return np.flatnonzero(new)
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """One hash per column."""
+    out = np.zeros(rows.shape[1], np.uint64)
+    for row in rows:
+        out = mix(out * np.uint64(0xD1342543DE82EF95) + row)
+    return out
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each key starts in it."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = np.diff(keys[order]) != 0
+    return order, np.flatnonzero(new)
 
 
 def _added_up(windows: np.ndarray) -> np.ndarray:
-    """Distinct windows in order, with the sums of their counts."""
-    if not windows.shape[1]:
-        return windows
-    windows = windows[:, np.lexsort(windows[-2::-1])]
-    at = _starts(windows[:-1])
-    counts = np.add.reduceat(windows[-1], at)
-    windows = windows[:, at]
+    """Distinct windows with the sums of their counts."""
+    order, at = _groups(_hashes(windows[:-1]))
+    counts = np.add.reduceat(windows[-1][order], at) if len(at) else windows[-1]
+    windows = windows[:, order[at]]
     windows[-1] = counts
     return windows
 
 
 def _dealt(windows: np.ndarray, width: int, shares: int) -> pa.RecordBatch:
-    """Windows by shares, so that those with the same language and first ``width`` words meet."""
-    place = np.zeros(windows.shape[1], np.uint64)
-    for row in windows[:width + 1]:
-        place = mix(place * np.uint64(0xD1342543DE82EF95) + row)
-    place = (place % np.uint64(shares)).astype(np.int64)
-    order = np.argsort(place, kind="stable")
-    used, at = np.unique(place[order], return_index=True)
-    parts = np.split(windows[:, order], at[1:], axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(used), pa.array([np.ascontiguousarray(p).tobytes() for p in parts],
-                                                                pa.binary())], ["share", "windows"])
+    """Windows by shares, so that those with the same language and first ``width`` words meet.
+
+    Each row lists its words once, and windows as 16-bit places in that list.
+    """
+    share = (_hashes(windows[:width + 1]) % np.uint64(shares)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    share, rows, most = share[order], [], (1 << 16) // (len(windows) - 1)
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(share)]
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        for first in range(low, high, most):
+            part = windows[:, order[first:min(high, first + most)]]
+            words, places = np.unique(part[:-1], return_inverse=True)
+            places = places.reshape(len(windows) - 1, -1).astype(np.uint16)
+            alike = np.lexsort((places[1], places[0]))  # compresses better
+            rows.append((int(share[low]), words.tobytes(), places[:, alike].tobytes(), part[-1][alike].tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+        zip(*rows, strict=True), (pa.int64(), *[pa.binary()] * 3), strict=True)], ["share", "words", "places", "counts"])
+
+
+def _gathered(share: pa.Table, longest: int) -> np.ndarray:
+    parts = []
+    for words, places, counts in zip(*(share.column(c) for c in ("words", "places", "counts")), strict=True):
+        places = np.frombuffer(places.as_buffer(), np.uint16).reshape(longest + 1, -1)
+        parts.append(np.concatenate([np.frombuffer(words.as_buffer(), np.uint64)[places],
+                                     np.frombuffer(counts.as_buffer(), np.uint64)[None]]))
+    return np.concatenate(parts, axis=1)
 
 
 def _count(longest: int, shares: int):
@@ -96,14 +118,12 @@ def _count(longest: int, shares: int):
 def _shorten(longest: int, width: int, least: int, shares: int):
     """Cut the word at ``width`` off windows whose beginning up to it occurs fewer than ``least`` times."""
     def shorten(share: pa.Table) -> pa.Table:
-        windows = _added_up(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(longest + 2, -1)
-                                            for x in share.column("windows")], axis=1))
-        at = _starts(windows[:width + 1])
-        total = np.add.reduceat(windows[-1], at)
-        rare = np.repeat(total < least, np.diff(np.append(at, windows.shape[1])))
-        windows[width:-1, rare] = 0
+        windows = _gathered(share, longest)
+        order, at = _groups(_hashes(windows[:width + 1]))
+        total = np.add.reduceat(windows[-1][order], at)
+        windows[width:-1, order[np.repeat(total < least, np.diff(np.append(at, len(order))))]] = 0
         windows = _added_up(windows)
-        if width > 2:
+        if width > 1:
             return pa.Table.from_batches([_dealt(windows, width - 1, shares)])
         return pa.table([pa.array(row.view(np.int64)) for row in windows],
                         ["lang", *(f"word{k}" for k in range(1, longest + 1)), "n"])
@@ -119,10 +139,10 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = max(1, size // SHARE)
-    windows = docs.mapInArrow(_count(longest, shares), "share long, windows binary")
-    columns = [f"word{k}" for k in range(1, longest + 1)]
-    for width in range(longest, 1, -1):
-        after = "share long, windows binary" if width > 2 else f"lang long, {' long, '.join(columns)} long, n long"
+    packed, columns = "share long, words binary, places binary, counts binary", [f"word{k}" for k in range(1, longest + 1)]
+    windows = docs.mapInArrow(_count(longest, shares), packed)
+    for width in range(longest, 0, -1):
+        after = packed if width > 1 else f"lang long, {' long, '.join(columns)} long, n long"
         windows = windows.groupBy("share").applyInArrow(_shorten(longest, width, least, shares), after)
     sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"))
     phrase = F.array_compact(F.array(*columns))
@@ -131,12 +151,16 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
 
 
 def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, size=32 << 20):
+    """Each word's hash and spelling, once per task as long as few words are known."""
+    known = np.empty(0, np.uint64)
+    for batch in portions(batches):
         words = Words(batch.column("text"), separators=SPACES | ENDS)
         hashes, first = np.unique(words.hashes, return_index=True)
+        new = ~np.isin(hashes, known, assume_unique=True)
+        known = np.union1d(known, hashes) if len(known) < HELD else hashes
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array([words.word(i).lower().decode() for i in first], pa.string())],
-            ["word", "spelling"])
+            [pa.array(hashes[new].view(np.int64)),
+             pa.array([words.word(i).lower().decode() for i in first[new]], pa.string())], ["word", "spelling"])
 
 
 #: Counts have up to 15 digits, so the products stay within 38.
