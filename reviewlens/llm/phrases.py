@@ -26,7 +26,9 @@ from reviewlens.session import stage_table
 #: Characters that end a piece of text; no phrase crosses them.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 #: Windows that a counting task holds before it passes their counts on.
-HELD = 1_000_000
+HELD = 2_000_000
+#: Places that a word's hash can fall on when spellings are looked up, a power of two.
+PLACES = 1 << 20
 #: Bytes of text whose windows are added up in one task.
 SHARE = 6 << 20
 
@@ -105,11 +107,12 @@ def _count(longest: int, shares: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in portions(batches):
-            held.append(_windows(batch, longest))
+            held.append(_added_up(_windows(batch, longest)))
             size += held[-1].shape[1]
             if size >= HELD:
-                yield _dealt(_added_up(np.concatenate(held, axis=1)), longest, shares)
-                held, size = [], 0
+                held = [np.concatenate(held, axis=1)]
+                yield _dealt(_added_up(held.pop()), longest, shares)
+                size = 0
         if size:
             yield _dealt(_added_up(np.concatenate(held, axis=1)), longest, shares)
     return count
@@ -124,7 +127,7 @@ def _shorten(longest: int, width: int, least: int, shares: int):
         windows[width:-1, order[np.repeat(total < least, np.diff(np.append(at, len(order))))]] = 0
         windows = _added_up(windows)
         if width > 1:
-            return pa.Table.from_batches([_dealt(windows, width - 1, shares)])
+            return pa.Table.from_batches([_dealt(windows, width - 1, max(1, shares // 2))])
         return pa.table([pa.array(row.view(np.int64)) for row in windows],
                         ["lang", *(f"word{k}" for k in range(1, longest + 1)), "n"])
     return shorten
@@ -144,23 +147,24 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     for width in range(longest, 0, -1):
         after = packed if width > 1 else f"lang long, {' long, '.join(columns)} long, n long"
         windows = windows.groupBy("share").applyInArrow(_shorten(longest, width, least, shares), after)
+        shares = max(1, shares // 2)  # shorter windows are fewer
     sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"))
     phrase = F.array_compact(F.array(*columns))
     return stage_table(sums.where("lang is not null").select("lang", phrase.alias("words"), "n").where(
         ~F.array_contains("words", 0) & ((F.size("words") == 0) | (F.col("n") >= least))), "phrase-counts")
 
 
-def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's hash and spelling, once per task as long as few words are known."""
-    known = np.empty(0, np.uint64)
-    for batch in portions(batches):
-        words = Words(batch.column("text"), separators=SPACES | ENDS)
-        hashes, first = np.unique(words.hashes, return_index=True)
-        new = ~np.isin(hashes, known, assume_unique=True)
-        known = np.union1d(known, hashes) if len(known) < HELD else hashes
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[new].view(np.int64)),
-             pa.array([words.word(i).lower().decode() for i in first[new]], pa.string())], ["word", "spelling"])
+def _spellings(wanted: np.ndarray):
+    """Hash and spelling of the words whose hash falls on a place in ``wanted``."""
+    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            words = Words(batch.column("text"), separators=SPACES | ENDS)
+            some = np.flatnonzero(wanted[(words.hashes % np.uint64(PLACES)).astype(np.int64)])
+            hashes, first = np.unique(words.hashes[some], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)),
+                 pa.array([words.word(i).lower().decode() for i in some[first]], pa.string())], ["word", "spelling"])
+    return spellings
 
 
 #: Counts have up to 15 digits, so the products stay within 38.
@@ -173,8 +177,12 @@ _INNER = """flatten(transform(sequence(2, size(words) - 1),
 def _spelt(best: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``phrase``, the words of each row as text."""
     each = best.select("lang", "words", F.posexplode("words").alias("place", "word"))
-    spellings = docs.select("text").mapInArrow(_spellings, "word long, spelling string").join(
-        each.select("word").distinct(), "word").groupBy("word").agg(F.min("spelling").alias("spelling"))
+    words = each.select("word").distinct()
+    wanted = np.zeros(PLACES, bool)  # few other words pass, and the join drops those
+    wanted[[row[0] for row in words.select(F.col("word").bitwiseAND(PLACES - 1)).distinct().collect()]] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+    spellings = docs.select("text").mapInArrow(
+        lambda batches: _spellings(wanted.value)(batches), "word long, spelling string").join(words, "word").groupBy("word").agg(F.min("spelling").alias("spelling"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "spelling"))),
                                     lambda word: word["spelling"]), " ")
     return best.join(each.join(spellings, "word").groupBy("lang", "words").agg(text.alias("phrase")), ["lang", "words"])
