@@ -154,11 +154,11 @@ def drop_exact_copies(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     lost = found.where("not kept").select("doc_id", "text_sha256").distinct()
     again = found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
     key = F.struct(F.col("doc_id").cast("long").alias("i"), F.sha2(plain_text(), 256).alias("t"))
-    keyed = docs.withColumn("_text_key", key)
-    pair = F.struct(F.col("doc_id").alias("i"), F.col("text_sha256").alias("t")).alias("_text_key")
-    kept = keyed.join(lost.select(pair), "_text_key", "left_anti")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    pair = F.struct(F.col("doc_id").alias("i"), F.col("text_sha256").alias("t")).alias("key")
+    kept = keyed.join(lost.select(pair), "key", "left_anti")
     if again.take(1):
         again = again.select(pair)
-        kept = kept.join(again, "_text_key", "left_anti").unionByName(
-            kept.join(again, "_text_key", "left_semi").dropDuplicates(["_text_key"]))
-    return kept.select(*docs.columns)
+        kept = kept.join(again, "key", "left_anti").unionByName(
+            kept.join(again, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

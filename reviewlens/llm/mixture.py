@@ -178,9 +178,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mixture`` takes it, all columns as they are."""
-    taken = mixture(docs, weights, most).where("copies > 0").select(
-        F.struct(F.col("source"), F.col("doc_id")).alias("_unit"), "copies")
-    keyed = docs.withColumn("_unit", F.struct(F.col("source").cast("string").alias("source"),
-                                              F.col("doc_id").cast("long").alias("doc_id")))
-    repeated = keyed.join(taken, "_unit").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    taken = mixture(docs, weights, most).where("copies > 0").select(F.struct("source", "doc_id").alias("unit"), "copies")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(
+        F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id")).alias("unit"))
+    return rows.join(taken, "unit").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

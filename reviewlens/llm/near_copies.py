@@ -31,6 +31,7 @@ from reviewlens.session import stage_table
 KEYED, BITS = 120, 4
 #: Largest bucket or group whose members are compared with each other in one task.
 BLOCK = 4096
+LINKS = "a long, b long, similarity double"
 #: Counters that shingles share when their frequency is estimated.
 COUNTERS = 1 << 18
 
@@ -142,13 +143,13 @@ def _candidates(least: float):
     return links
 
 
-def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))],
-                                      ["a", "b"])
+def _links(*columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns],
+                                      ["a", "b", "similarity"][:len(columns)])
 
 
 def _confirm(percent: int, limit: int):
-    """Links of each group on full sets: intersection * 100 >= union * percent."""
+    """Links of each group on full sets, where intersection * 100 >= union * percent, with their similarity."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in _runs(batches, "part", limit):
             ids = run.column("doc_id").to_numpy()
@@ -170,9 +171,12 @@ def _confirm(percent: int, limit: int):
                 common = np.add.reduceat(member[state["flat"]], state["at"], dtype=np.int64)
                 member[own] = False
                 common = common[np.searchsorted(state["rest"], rest)]
-                return 100 * common >= percent * (sizes[i] + sizes[rest] - common)
+                union = sizes[i] + sizes[rest] - common
+                found = 100 * common >= percent * union
+                state["similarity"] = common[found] / union[found]
+                return found
 
-            found = [(np.full(len(x), ids[i]), ids[x]) for i, x in _trees(near, len(ids))]
+            found = [(np.full(len(x), ids[i]), ids[x], state["similarity"]) for i, x in _trees(near, len(ids))]
             if found:
                 yield _links(*map(list, zip(*found, strict=True)))
     return links
@@ -250,11 +254,11 @@ def _links_between(docs: DataFrame, found: DataFrame, percent: int) -> DataFrame
                         F.array().cast("array<bigint>"))))).alias("part"))
     met = texts.join(dealt, texts.doc_id == dealt.id).select("part", "doc_id", "text")
     return met.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
-        _confirm(percent, sys.maxsize), "a long, b long")
+        _confirm(percent, sys.maxsize), LINKS)
 
 
 def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Signatures of all rows, the first doc_id of each different text, and links (a, b) between those.
+    """Signatures of all rows, the first doc_id of each different text, and links (a, b, similarity) between those.
 
     Links are confirmed on full sets and connect all similar texts, directly
     or over others.
@@ -286,10 +290,10 @@ def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, Dat
         parts = parts.join(large, "component", "left_anti").select("id", "component", "part").union(split)
     texts = docs.join(parts, docs.doc_id == parts.id).select("part", "doc_id", "text")
     links = stage_table(texts.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(
-        _confirm(percent, BLOCK), "a long, b long"), "near-links")
+        _confirm(percent, BLOCK), LINKS), "near-links")
     if large.take(1):
         found = groups.join(large, "component", "left_semi").join(
-            components(links).toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
+            components(links.select("a", "b")).toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
         between = _links_between(docs, found, percent)
         if between is not None:
             links = links.union(stage_table(between, "near-links"))
@@ -312,7 +316,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart then meets wherever texts share one of their rarest shingles.
     """
     signed, first, links = near_links(docs, percent)
-    linked = components(links)
+    linked = components(links.select("a", "b"))
     labels = first.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     labels = stage_table(labels, "near-labels")
@@ -324,5 +328,6 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` without the near copies of another document; all columns stay as they are."""
-    found = near_copies(docs, percent).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    found = near_copies(docs, percent).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id").cast("long") == F.col("found.copy_id"),
+                                   "left_anti")
