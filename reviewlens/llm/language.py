@@ -114,11 +114,11 @@ def fit_segmenter(texts: pa.Array, langs: list[str], pieces: np.ndarray, passes:
     words = Words(texts, separators=NOT_LETTERS)
     keys, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
     lang = np.repeat(np.searchsorted(names, langs), words.counts) if names else np.empty(0, np.int64)
-    counts = np.bincount(place * max(1, len(names)) + lang, minlength=len(keys) * len(names)).reshape(len(keys), -1)
+    counts = np.bincount(place * max(1, len(names)) + lang, minlength=len(keys) * len(names)).reshape(len(keys), len(names))
     often = np.flatnonzero(counts.sum(axis=1) > 1)  # words seen once say little and take most of the time
     spelled = [words.word(i) for i in first[often]]
     chances = np.full((len(pieces), len(names)), 1 / len(pieces))
-    for _ in range(passes if spelled else 0):
+    for _ in range(passes if spelled and names else 0):
         used = Segmenter(pieces, chances).expected(spelled, counts[often].astype(float)) + 0.1
         chances = used / used.sum(axis=0)
     return {"names": names, "pieces": pieces, "chances": chances}
@@ -127,6 +127,7 @@ def fit_segmenter(texts: pa.Array, langs: list[str], pieces: np.ndarray, passes:
 def language_model(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> bytes:
     """Fit on at most ``sample`` rows of ``docs`` that have a text and a lang."""
     pieces = read_pieces(vocabulary)
+    docs = docs.select("doc_id", "text", "lang")
     ids = fixed_sample(docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id"),
                        sample).select(F.col("doc_id").alias("_id"))
     rows = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).where("lang is not null").select("lang", "text")
