@@ -5,9 +5,8 @@
   generated code with no Python. It is a simple, checkable baseline and does
   not reproduce a neural classifier's scores.
 * ``ModelBackend``: wraps a user-supplied loader returning a batch classifier
-  (for instance a fine-tuned two-class transformer exported to ONNX, see
-  ``onnx_text_classifier``). Scoring runs in an iterator Pandas UDF over Arrow
-  batches; the model is loaded once per Python worker and reused across
+  (by default the one fitted on star ratings). Scoring runs in an iterator
+  Pandas UDF over Arrow batches; the model is loaded once per Python worker and reused across
   batches and tasks.
 
 Both feed the same normalisation: score = confidence for POSITIVE and
@@ -177,39 +176,3 @@ def sentiment_columns(text: Column, backend: LexiconBackend | ModelBackend,
     score = normalized_score(label, confidence)
     return (F.when(blank, F.lit(None).cast("string")).otherwise(label),
             F.when(blank, F.lit(None).cast("double")).otherwise(score.cast("double")))
-
-
-def onnx_text_classifier(model_path: str, tokenizer_path: str, max_length: int = 512,
-                         labels: tuple[str, str] = (NEGATIVE, POSITIVE)) -> Callable[[], Classifier]:
-    """Loader for a two-class sequence classifier exported to ONNX.
-
-    ``tokenizer_path`` is a ``tokenizer.json`` file; texts are truncated to
-    ``max_length`` tokens. The returned loader is what ``ModelBackend`` calls
-    once per worker.
-    """
-
-    def load() -> Classifier:
-        import numpy as np
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.enable_truncation(max_length=max_length)
-        tokenizer.enable_padding()
-        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        input_names = {i.name for i in session.get_inputs()}
-
-        def classify(texts: Sequence[str]) -> list[tuple[str, float]]:
-            encoded = tokenizer.encode_batch(list(texts))
-            feeds = {"input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
-                     "attention_mask": np.array([e.attention_mask for e in encoded],
-                                                dtype=np.int64)}
-            logits = session.run(None, {k: v for k, v in feeds.items() if k in input_names})[0]
-            shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
-            probs = shifted / shifted.sum(axis=1, keepdims=True)
-            best = probs.argmax(axis=1)
-            return [(labels[int(b)], float(p[int(b)])) for b, p in zip(best, probs)]
-
-        return classify
-
-    return load

@@ -76,15 +76,15 @@ def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
     return terms.clean_review_text(tables(spark, root).review_feed, dictionary(spark, root))
 
 
-def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned text of each distinct landed record, base forms chosen by context."""
+def lemmatize_by_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text of each distinct landed record, base forms chosen by the words beside each word."""
     records = terms.distinct_records(tables(spark, root).review_feed, "content")
     return records.select("ingest_id", context_clean_text(F.col("content"), dictionary(spark, root))
                           .alias("clean_review"))
 
 
-def lemmatize_with_tagger(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`lemmatize_in_context`, by a statistical tagger fitted on annotated sentences."""
+def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text of each distinct landed record, base forms chosen by a tagger fitted on annotated sentences."""
     t = tables(spark, root)
     clean = tagged_clean_text(F.col("content"), dictionary(spark, root), fit_tagger(t.annotated_sentences))
     return terms.distinct_records(t.review_feed, "content").select("ingest_id", clean.alias("clean_review"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_text
-from reviewlens.operators import insights, terms, themes
+from reviewlens.operators import insights, ratings, terms, themes
 from reviewlens.plans.common import dictionary, exploded, tables, view
 from reviewlens.session import scratch_path
 
@@ -24,6 +24,14 @@ def explode_review_themes(spark: SparkSession, root: str) -> DataFrame:
                                         "theme_type")
 
 
+def fair_bank_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.fair_bank_ranking(view(spark, root))
+
+
+def rating_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_trend_breaks(view(spark, root))
+
+
 def banks_with_reviews(spark: SparkSession, root: str) -> DataFrame:
     return insights.banks_with_reviews(view(spark, root))
 

@@ -9,7 +9,7 @@ from reviewlens.plans.common import clean_table
 NATIVE = ["dedupe_feed_reviews", "clean_review_text", "review_ngrams",
           "tfidf_vocabulary", "assign_review_themes", "feed_drivers_pain_points",
           "load_rejects", "top_drivers", "reviews_by_date",
-          "lemmatize_in_context"]
+          "lemmatize_by_neighbours"]
 
 
 def plan_text(df):
