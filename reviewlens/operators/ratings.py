@@ -92,3 +92,20 @@ def rating_trend_breaks(view: DataFrame, most: int = MOST_PERIODS) -> DataFrame:
     return monthly.groupBy("bank_name").applyInPandas(
         split, "bank_name string, periods int, period int, first_month string, last_month string, reviews bigint, "
                "avg_rating double, error double")
+
+
+def restated_monthly_ratings(records: DataFrame) -> DataFrame:
+    """Monthly mean ratings as they stood at the end of each month in which more reviews became known.
+
+    ``records`` are landed records with their bank. Copies of a review (equal
+    content, score, posted_at and bank) count once, from the first landing on.
+    The running sums are over months, not reviews.
+    """
+    keys = ["bank", "content", "score", "posted_at"]
+    reviews = records.dropna(subset=keys).groupBy(*keys).agg(F.min("fetched_at").alias("known"))
+    monthly = reviews.groupBy("bank", month_of("posted_at").alias("month"), month_of("known").alias("known_month")).agg(
+        F.count(F.lit(1)).alias("new_reviews"), F.sum("score").alias("stars"))
+    so_far = Window.partitionBy("bank", "month").orderBy("known_month")
+    return monthly.withColumn("reviews", F.sum("new_reviews").over(so_far)).select(
+        "bank", "month", "known_month", "new_reviews", "reviews",
+        (F.sum("stars").over(so_far) / F.col("reviews")).alias("avg_rating"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import schemas
 from reviewlens.operators import feed as feed_ops
-from reviewlens.operators import engagement, quality, versions
+from reviewlens.operators import engagement, quality, ratings, versions
 from reviewlens.plans.common import clean_table, tables
 from reviewlens.session import scratch_path
 from reviewlens.sources.csv import read_csv, write_csv
@@ -108,3 +108,9 @@ def rating_by_app_version(spark: SparkSession, root: str) -> DataFrame:
 def most_helpful_reviews(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     t = tables(spark, root)
     return engagement.most_helpful_reviews(t.review_feed, t.bank_apps, k)
+
+
+def restated_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """How each bank's monthly mean rating changed as more of the month's reviews landed."""
+    t = tables(spark, root)
+    return ratings.restated_monthly_ratings(feed_ops.attach_bank(feed_ops.filter_locale(t.review_feed), t.bank_apps))
