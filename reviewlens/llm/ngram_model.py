@@ -1,9 +1,11 @@
 """An interpolated Kneser-Ney language model over words, counted in Spark.
 
-The model predicts each word from the one before. Tasks count the pairs of
-their own texts, and pairs with the same first word meet in one shard, which is
-written as sorted arrays of 64-bit hashes. Scoring tasks map those files into
-memory and look up the pairs of a whole batch at once, so the model may be
+The model predicts each word from the ``order - 1`` before it (two by default).
+Tasks count the windows of ``order`` words of their own texts, and windows that
+start with the same words meet in one shard, which is written as sorted arrays
+of 64-bit hashes. Each level passes on the windows without their first word, so
+the texts are read once whatever the order. Scoring tasks map those files into
+memory and look up the windows of a whole batch at once, so the model may be
 larger than a worker's memory.
 """
 
@@ -28,28 +30,36 @@ from reviewlens.session import scratch_path, stage_table
 BEGIN, END = np.uint64(0x5BD1E995A3B7C1D1), np.uint64(0x27D4EB2F165667C5)
 #: Tokens that a counting task holds before it passes its counts on.
 HELD = 1_500_000
+_LEVEL = "shard long, counts binary, kinds array<long>"
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor and hash, an end token after every text, and the tokens per text."""
+    """Each token's hash and place in its text, an end token after every text, and the tokens per text."""
     words = Words(column)
-    word = np.insert(words.hashes, words.bounds[1:], END)
-    before = np.insert(words.hashes, words.bounds[:-1], BEGIN)
-    return before, word, words.counts + 1
+    word, counts = np.insert(words.hashes, words.bounds[1:], END), words.counts + 1
+    return word, np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts), counts
 
 
-def _key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0xD1342543DE82EF95) + word)
+def windows(values: np.ndarray, place: np.ndarray, order: int, begin) -> list[np.ndarray]:
+    """Columns of each token's window: the ``order - 1`` values before it in its text, and its own."""
+    return [np.where(place >= k, np.roll(values, k), begin) for k in range(order - 1, 0, -1)] + [values]
 
 
-def _summed(first: np.ndarray, second: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct (first, second) in order, with the sums of ``values``."""
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    new = np.ones(len(first), bool)
-    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-    at = np.flatnonzero(new)
-    return first[at], second[at], *(np.add.reduceat(v[order], at) for v in values)
+def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context * np.uint64(0xD1342543DE82EF95) + word)
+
+
+def _key(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash for each window of word hashes."""
+    key = columns[0]
+    for column in columns[1:]:
+        key = _extended(key, column)
+    return key
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    """Counts in the narrowest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max()) if values.size else 0))
 
 
 def _cuts(ordered: np.ndarray, bits: int) -> np.ndarray:
@@ -58,28 +68,38 @@ def _cuts(ordered: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(ordered, starts), [len(ordered)]])
 
 
-def _count(bits: int):
+def _dealt(names: np.ndarray, columns: list[np.ndarray], values: list[np.ndarray], bits: int) -> list[bytes]:
+    """Windows (places in ``names``) and their values, packed by the shard of their context."""
+    by = _key([names[c] for c in columns[:-1] or columns])
+    order = np.argsort(by)
+    cuts, packed = _cuts(by[order], bits), []
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        at, used = order[low:high], np.zeros(len(names), bool)
+        for column in columns:
+            used[column[at]] = True
+        place = np.cumsum(used) - 1
+        packed.append(pickle.dumps((names[used], [_small(place[c[at]]) for c in columns],
+                                    [_small(v[at]) for v in values]), 5))
+    return packed
+
+
+def _count(order: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def passed_on():
-            before, word = (np.concatenate(x) for x in zip(*held, strict=True))
-            names, place = np.unique(np.concatenate([before, word]), return_inverse=True)
-            pairs, n = np.unique(place[:len(word)] * len(names) + place[len(word):], return_counts=True)
-            before, word = names[pairs // len(names)], names[pairs % len(names)]
-            cuts = _cuts(before, bits)
-            blobs = []
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                first, repeats = np.unique(before[low:high], return_counts=True)
-                counts = n[low:high]
-                small = counts.astype(np.uint8) if high > low and counts.max() < 256 else counts
-                blobs.append(pickle.dumps((first, repeats.astype(np.uint32), word[low:high], small), 5))
-            return pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int64()),
-                                               pa.array(blobs, pa.binary())], ["shard", "counts"])
+            word, place = (np.concatenate(x) for x in zip(*held, strict=True))
+            names, ids = np.unique(word, return_inverse=True)
+            names = np.append(names, BEGIN)
+            columns = windows(ids, place, order, len(names) - 1)
+            _, first, n = np.unique(_key([names[c] for c in columns]), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(range(1 << bits), pa.int64()),
+                 pa.array(_dealt(names, [c[first] for c in columns], [n], bits), pa.binary())], ["shard", "counts"])
 
         for batch in portions(batches):
-            before, word, _ = tokens(batch.column("text"))
-            held.append((before, word))
+            word, place, _ = tokens(batch.column("text"))
+            held.append((word, place))
             size += len(word)
             if size >= HELD:
                 yield passed_on()
@@ -89,51 +109,60 @@ def _count(bits: int):
     return count
 
 
-def _write_pairs(root: str, bits: int):
-    """Write a shard's pairs and first words; pass on what each second word adds up to."""
-    def write(rows: pd.DataFrame) -> pd.DataFrame:
-        shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["counts"]]
-        before = np.concatenate([np.repeat(first, repeats) for first, repeats, _, _ in parts])
-        word = np.concatenate([x[2] for x in parts])
-        if not len(word):
-            return pd.DataFrame({"shard": [], "words": [], "kinds": []}, dtype=object)
-        before, word, n = _summed(before, word, np.concatenate([x[3].astype(np.int64) for x in parts]))
-        del parts
-        first, at = np.unique(before, return_index=True)
-        kinds = np.stack([np.add.reduceat(n, at), *(np.add.reduceat((n == k).astype(np.int64), at)
-                                                    for k in (1, 2)),
-                          np.add.reduceat((n > 2).astype(np.int64), at)], axis=1)
-        write_file(f"{root}/first-{shard}", [first.tobytes()])
-        write_file(f"{root}/first-counts-{shard}", [kinds.astype(np.int64).tobytes()])
-        key = _key(before, word)
-        order = np.argsort(key)
-        key, times = key[order], n[order]
-        write_file(f"{root}/once-{shard}", [key[times == 1].tobytes()])
-        write_file(f"{root}/often-{shard}", [key[times > 1].tobytes()])
-        write_file(f"{root}/often-counts-{shard}", [times[times > 1].astype(np.uint32).tobytes()])
-        word, _, count, followed = _summed(word, np.zeros(len(word), np.uint8), n, np.ones(len(word), np.int64))
-        cuts = _cuts(word, bits)
-        return pd.DataFrame({
-            "shard": range(1 << bits),
-            "words": [pickle.dumps((word[a:b], count[a:b].astype(np.uint32 if count.max() < 1 << 32 else np.int64),
-                                    followed[a:b].astype(np.uint32)), 5)
-                      for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-            "kinds": [[int((n == k).sum()) for k in (1, 2, 3, 4)]] + [None] * ((1 << bits) - 1)})
-    return write
+def _summed(columns: list[np.ndarray], values: list[np.ndarray]):
+    """Distinct windows by ascending hash: their hashes, columns and summed values."""
+    key = _key(columns)
+    order = np.argsort(key)
+    key = key[order]
+    at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[at], [c[order[at]] for c in columns], [np.add.reduceat(v[order], at) for v in values]
 
 
-def _write_words(root: str):
+def _kinds(n: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per group starting ``at``: the sum of ``n``, and how many are 1, 2 and more."""
+    return np.stack([np.add.reduceat(x.astype(np.int64), at) for x in (n, n == 1, n == 2, n > 2)], axis=1)
+
+
+def _write_level(root: str, level: int, bits: int):
+    """Write a shard's windows of ``level`` words; pass them on without their first word.
+
+    A window counts as often as it occurs at the top level, and below it once
+    for each different word that comes before it.
+    """
     def write(rows: pd.DataFrame) -> pd.DataFrame:
-        shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["words"]]
-        word, count, before = (np.concatenate(x) for x in zip(*parts, strict=True))
-        if not len(word):
-            return pd.DataFrame({"words": [], "tokens": [], "pairs": [], "kinds": []}, dtype=object)
-        word, _, count, before = _summed(word, np.zeros(len(word), np.uint8), count.astype(np.int64),
-                                         before.astype(np.int64))
-        write_file(f"{root}/words-{shard}", [word.tobytes()])
-        write_file(f"{root}/word-counts-{shard}", [np.stack([count, before], axis=1).tobytes()])
-        return pd.DataFrame({"words": [len(word)], "tokens": [int(count.sum())], "pairs": [int(before.sum())],
-                             "kinds": [[int((before == k).sum()) for k in (1, 2, 3, 4)]]})
+        shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["counts"]]
+        columns = [np.concatenate([names[places[k]] for names, places, _ in parts]) for k in range(level)]
+        if not len(columns[0]):
+            return pd.DataFrame({"shard": [], "counts": [], "kinds": []}, dtype=object)
+        values = [np.concatenate(v).astype(np.int64) for v in zip(*(v for _, _, v in parts), strict=True)]
+        del parts
+        key, columns, values = _summed(columns, values)
+        n, times = values[0], values[-1]
+        kinds = [*(int((n == k).sum()) for k in (1, 2, 3, 4)), len(n), int(n.sum()), int(times.sum())]
+
+        def store(name: str, data: np.ndarray) -> None:
+            write_file(f"{root}/{level}-{name}-{shard}", [data.tobytes()])
+
+        if level == 1:
+            store("words", key)
+            store("word-counts", _small(np.stack([times, n], axis=1)))
+            return pd.DataFrame({"shard": [shard], "counts": [None], "kinds": [kinds]})
+        store("once", key[n == 1])
+        store("often", key[n > 1])
+        store("often-counts", _small(n[n > 1]))
+        context = _key(columns[:-1])
+        order = np.argsort(context)
+        context, at = np.unique(context[order], return_index=True)
+        found = _kinds(n[order], at)
+        lone = found[:, 0] == 1
+        store("lone-contexts", context[lone])
+        store("contexts", context[~lone])
+        store("context-counts", _small(found[~lone]))
+        _, columns, values = _summed(columns[1:], [np.ones(len(n), np.int64), times])
+        names, places = np.unique(np.concatenate(columns), return_inverse=True)
+        return pd.DataFrame({"shard": range(1 << bits),
+                             "counts": _dealt(names, np.split(places, level - 1), values, bits),
+                             "kinds": [kinds] + [None] * ((1 << bits) - 1)})
     return write
 
 
@@ -150,33 +179,36 @@ class NgramModel:
     """Where the arrays of a fitted model lie, and its totals."""
 
     root: str
+    order: int
     bits: int
     tokens: int
     words: int
-    pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    followed: int  # different pairs of a word and the one before it
+    discounts: tuple[tuple[float, float, float], ...]  # of single words first
     spare: float  # what the discounts of single words leave to unseen ones
 
 
-def fit(docs: DataFrame) -> NgramModel:
-    """Count all of ``docs`` (column text; null counts as empty) and write the model to the shared folder."""
+def fit(docs: DataFrame, order: int = 3) -> NgramModel:
+    """Count all of ``docs`` (column text; null counts as empty) and write the model to the shared folder.
+
+    ``order`` is the length of the longest windows, 2 or more.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     bits = max(2, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     root = as_uri(scratch_path(spark, "ngram-model"))
-    counted = docs.select("text").mapInArrow(_count(bits), "shard long, counts binary")
-    pairs = stage_table(counted.groupBy("shard").applyInPandas(
-        _write_pairs(root, bits), "shard long, words binary, kinds array<long>"), "ngram-words")
-    totals = stage_table(pairs.select("shard", "words").groupBy("shard").applyInPandas(
-        _write_words(root), "words long, tokens long, pairs long, kinds array<long>"), "ngram-totals")
-    each = lambda rows: [F.coalesce(F.sum(F.element_at("kinds", k)), F.lit(0)) for k in (1, 2, 3, 4)]
-    pair_kinds = list(pairs.where("kinds is not null").agg(*each(pairs)).first())
-    words, tokens_, pairs_, *word_kinds = totals.agg(
-        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "pairs")), *each(totals)).first()
-    off = discounts(word_kinds)
-    taken = off[0] * word_kinds[0] + off[1] * word_kinds[1] + off[2] * (words - word_kinds[0] - word_kinds[1])
-    return NgramModel(root, bits, tokens_, words, pairs_, discounts(pair_kinds), off,
-                      taken / pairs_ if pairs_ else 1.0)
+    counted, kinds = docs.select("text").mapInArrow(_count(order, bits), "shard long, counts binary"), []
+    for level in range(order, 0, -1):
+        written = stage_table(counted.groupBy("shard").applyInPandas(_write_level(root, level, bits), _LEVEL),
+                              f"ngram-level-{level}")
+        kinds.insert(0, written.where("kinds is not null").agg(
+            *(F.coalesce(F.sum(F.element_at("kinds", k)), F.lit(0)) for k in range(1, 8))).first())
+        counted = written.select("shard", "counts")
+    one, two, _, _, words, followed, tokens_ = kinds[0]
+    off = tuple(discounts(k[:4]) for k in kinds)
+    taken = off[0][0] * one + off[0][1] * two + off[0][2] * (words - one - two)
+    return NgramModel(root, order, bits, tokens_, words, followed, off, taken / followed if followed else 1.0)
 
 
 class _Arrays:
@@ -185,28 +217,44 @@ class _Arrays:
     def __init__(self, model: NgramModel):
         self.model, self.open = model, {}
 
-    def _get(self, name: str, shard: int, dtype, width: int = 1) -> np.ndarray:
+    def _get(self, name: str, shard: int, dtype=np.uint64) -> np.ndarray:
         if (name, shard) not in self.open:
             try:
-                found = read_array(f"{self.model.root}/{name}-{shard}", dtype)
-            except FileNotFoundError:  # no pair fell into this shard
-                found = np.empty(0, dtype)
-            self.open[name, shard] = found.reshape(-1, width) if width > 1 else found
+                self.open[name, shard] = read_array(f"{self.model.root}/{name}-{shard}", dtype)
+            except FileNotFoundError:  # no window fell into this shard
+                self.open[name, shard] = np.empty(0, dtype)
         return self.open[name, shard]
 
-    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, dtype=np.int64,
-             width: int = 1) -> np.ndarray:
-        """Values stored for ``keys``, 0 where absent; ``by`` are ascending hashes that choose the shard."""
+    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """Values stored for ``keys``, 0 where absent; ``by`` are hashes in the order of their shards."""
         out = np.zeros((len(keys), width), np.int64)
         cuts = _cuts(by, self.model.bits)
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             low, high = cuts[shard], cuts[shard + 1]
-            stored = self._get(name, shard, np.uint64)
+            stored = self._get(name, shard)
             if not len(stored):
                 continue
             at = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
             hit = np.flatnonzero(stored[at] == keys[low:high])
-            out[low + hit] = self._get(values, shard, dtype, width)[at[hit]].reshape(-1, width) if values else 1
+            if values:
+                data = self._get(values, shard, np.uint8)
+                data = data.view(f"u{len(data) // (len(stored) * width)}").reshape(-1, width)
+                out[low + hit] = data[at[hit]]
+            else:
+                out[low + hit] = 1
+        return out
+
+    def contexts(self, level: int, context: np.ndarray) -> np.ndarray:
+        """For ascending contexts: what follows them in all, and how many followers count 1, 2 and more."""
+        lone = self.find(f"{level}-lone-contexts", None, context, context)
+        return self.find(f"{level}-contexts", f"{level}-context-counts", context, context, 4) + lone * [1, 1, 0, 0]
+
+    def counts(self, level: int, context: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Counts of the windows ``key``, which begin with ``context``."""
+        order = np.argsort(context >> np.uint64(64 - self.model.bits), kind="stable")
+        by, keys, out = context[order], key[order], np.empty(len(key), np.int64)
+        out[order] = (self.find(f"{level}-once", None, by, keys)
+                      + self.find(f"{level}-often", f"{level}-often-counts", by, keys))[:, 0]
         return out
 
 
@@ -216,35 +264,29 @@ _OPEN: dict[str, _Arrays] = {}
 def _score(model: NgramModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = _OPEN.get(model.root) or _OPEN.setdefault(model.root, _Arrays(model))
-        less = np.array([0.0, *model.pair_discounts])
-        less_word = np.array([0.0, *model.word_discounts])
+        less = np.array([(0.0, *d) for d in model.discounts])
         for batch in portions(batches):
-            before, word, counts = tokens(batch.column("text"))
-            names, place = np.unique(np.concatenate([before, word]), return_inverse=True)
-            known = arrays.find("words", "word-counts", names, names, width=2)
-            first = arrays.find("first", "first-counts", names, names, width=4)
-            pairs, back = np.unique(place[:len(word)] * len(names) + place[len(word):], return_inverse=True)
-            a, b = pairs // len(names), pairs % len(names)
-            key = _key(names[a], names[b])
-            shard = names[a] >> np.uint64(64 - model.bits)
-            order = np.lexsort((key, shard))
-            n = np.zeros(len(key), np.int64)
-            once = arrays.find("once", None, names[a][order], key[order])[:, 0]
-            often = arrays.find("often", "often-counts", names[a][order], key[order], np.uint32)[:, 0]
-            n[order] = np.where(often > 0, often, once)
-            followed = known[:, 1]
-            single = (followed - less_word[np.minimum(followed, 3)]) / max(1, model.pairs)
-            single += model.spare / (model.words + 1)
-            total = np.maximum(first[:, 0], 1)
-            spare = np.where(first[:, 0] > 0, first[:, 1:] @ less[1:] / total, 1.0)
-            chance = (n - less[np.minimum(n, 3)]) / total[a] + spare[a] * single[b]
-            logs = np.log10(chance)[back]
-            count = known[place[len(word):], 0]
+            word, place, counts = tokens(batch.column("text"))
+            names, ids = np.unique(word, return_inverse=True)
+            times, followed = arrays.find("1-words", "1-word-counts", names, names, 2).T
+            chance = ((followed - less[0][np.minimum(followed, 3)]) / max(1, model.followed)
+                      + model.spare / (model.words + 1))[ids]
+            columns = windows(word, place, model.order, BEGIN)
+            for level in range(2, model.order + 1):
+                off, context = less[level - 1], _key(columns[-level:-1])
+                key, first, back = np.unique(_extended(context, word), return_index=True, return_inverse=True)
+                n = arrays.counts(level, context[first], key)[back]
+                context, back = np.unique(context, return_inverse=True)
+                kinds = arrays.contexts(level, context)
+                total = np.maximum(kinds[:, 0], 1)
+                spare = np.where(kinds[:, 0] > 0, kinds[:, 1:] @ off[1:] / total, 1.0)
+                chance = (n - off[np.minimum(n, 3)]) / total[back] + spare[back] * chance
+            count = times[ids]
             base = np.log10(count + 1) - math.log10(model.tokens + model.words + 1)
             at = np.cumsum(counts) - counts
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(np.add.reduceat((count > 0).astype(np.int64), at)),
-                 pa.array(np.add.reduceat(base, at)), pa.array(np.add.reduceat(logs, at))],
+                 pa.array(np.add.reduceat(base, at)), pa.array(np.add.reduceat(np.log10(chance), at))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return score
 
