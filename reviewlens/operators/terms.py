@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
-from reviewlens.functions.text import CleaningDictionary, clean_text, ngram_terms
+from reviewlens.functions.text import CleaningDictionary, clean_text, clean_tokens, ngram_terms
 from reviewlens.session import stage_table
 
 DEFAULT_MIN_DF = 5
@@ -35,6 +35,30 @@ def clean_review_text(feed: DataFrame, dictionary: CleaningDictionary) -> DataFr
     return records.select("ingest_id", clean_text(F.col("content"), dictionary).alias("clean_review"))
 
 
+def clean_text_by_join(records: DataFrame, text_col: str, stop_words: DataFrame, lemma_forms: DataFrame,
+                       key: str = "ingest_id") -> DataFrame:
+    """(key, clean_review) as :func:`clean_text` gives it, for dictionaries of any size.
+
+    Every word position meets the dictionary in a join, so the dictionary need
+    not fit into the plan or a task; a frequent word is split by adaptive
+    execution. ``key`` is unique in ``records``. Of several lemmas of a form
+    the smallest counts; a null lemma leaves the word as it is.
+    """
+    stops = stop_words.select(F.col("word").alias("form"), F.lit(True).alias("stop"),
+                              F.lit(None).cast("string").alias("lemma"))
+    forms = lemma_forms.select("form", F.lit(False).alias("stop"), "lemma")
+    entries = stops.unionByName(forms).where(F.col("form").isNotNull()).groupBy("form").agg(
+        F.max("stop").alias("stop"),
+        F.min_by("lemma", F.when(~F.col("stop"), F.coalesce("lemma", F.lit("")))).alias("lemma"))
+    # The outer form keeps records without words.
+    positions = records.select(key, F.posexplode_outer(clean_tokens(F.col(text_col), CleaningDictionary()))
+                               .alias("place", "form"))
+    kept = F.when(F.col("form").isNotNull() & ~F.coalesce("stop", F.lit(False)),
+                  F.struct("place", F.coalesce("lemma", "form").alias("word")))
+    return positions.join(entries, "form", "left").groupBy(key).agg(
+        F.array_join(F.sort_array(F.collect_list(kept))["word"], " ").alias("clean_review"))
+
+
 def review_ngrams(cleaned: DataFrame, max_n: int = MAX_N, key: str = "ingest_id",
                   clean_col: str = "clean_review") -> DataFrame:
     """(key, term, n, occurrences) for the 1- to ``max_n``-grams of each review."""

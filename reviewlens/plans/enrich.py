@@ -11,7 +11,7 @@ from reviewlens.functions import star_classifier
 from reviewlens.functions.context_lemmas import context_clean_text
 from reviewlens.functions.sentiment import LexiconBackend, ModelBackend
 from reviewlens.functions.tagger import fit_tagger, tagged_clean_text
-from reviewlens.operators import effects, insights, sentiment, terms, themes
+from reviewlens.operators import effects, feed, insights, sentiment, terms, themes, topics
 from reviewlens.plans.common import clean_table, dictionary, rules, tables
 from reviewlens.session import scratch_path, stage_table
 from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
@@ -20,6 +20,8 @@ from reviewlens.sources.csv import read_csv, write_csv, write_renamed_csv
 THEMES_FAILED = "NLP_FAILED"
 # Column of the staged enriched rows that keeps the cleaned review text.
 CLEANED = "cleaned_review"
+# Word forms that cleaning looks up inside the plan; larger dictionaries are joined.
+MAX_FORMS_IN_PLAN = 5_000
 
 
 def score_sentiment(spark: SparkSession, root: str,
@@ -72,8 +74,13 @@ def mean_sentiment_by_bank_rating(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.mean_sentiment_by_bank_rating(tables(spark, root).review_handoff)
 
 
-def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
-    return terms.clean_review_text(tables(spark, root).review_feed, dictionary(spark, root))
+def clean_review_text(spark: SparkSession, root: str, max_forms: int = MAX_FORMS_IN_PLAN) -> DataFrame:
+    """Cleaned text of each distinct landed record; a dictionary of over ``max_forms`` forms is joined."""
+    t = tables(spark, root)
+    if t.lemma_forms.limit(max_forms + 1).count() > max_forms:
+        return terms.clean_text_by_join(terms.distinct_records(t.review_feed, "content"), "content",
+                                        t.stop_words, t.lemma_forms)
+    return terms.clean_review_text(t.review_feed, dictionary(spark, root))
 
 
 def lemmatize_by_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -132,6 +139,23 @@ def theme_rating_effects(spark: SparkSession, root: str) -> DataFrame:
     return effects.theme_rating_effects(tagged, theme_rules.fallback)
 
 
+def discover_review_topics(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Topics among the clean reviews that no theme rule catches, to find themes the rules lack.
+
+    Each topic's size and heaviest terms are written beside the working tables.
+    """
+    t, theme_rules = tables(spark, root), rules(spark, root)
+    complete = feed.drop_incomplete(feed.dedupe_feed_records(t.review_feed, t.bank_apps),
+                                    ["content", "score", "posted_at"])
+    tagged = stage_table(themes.assign_themes(complete, "content", theme_rules, dictionary(spark, root),
+                                              ["ingest_id"], "clean"), "topic-texts")
+    untagged = tagged.where(F.col("identified_themes") == theme_rules.fallback)
+    vectors = topics.review_vectors(terms.review_ngrams(untagged, clean_col="clean"), terms.tfidf_vocabulary(tagged))
+    reviews, found = topics.discover_topics(vectors, k)
+    found.write.parquet(scratch_path(spark, "review-topics"))
+    return reviews
+
+
 def theme_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.functions.text import clean_text
     docs = clean_table(spark, root).select(
