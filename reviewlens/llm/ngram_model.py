@@ -1,12 +1,12 @@
 """An interpolated Kneser-Ney language model over words, counted in Spark.
 
 The model predicts each word from the ``order - 1`` before it (two by default).
-Tasks count the windows of ``order`` words of their own texts, and windows that
-start with the same words meet in one shard, which is written as sorted arrays
-of 64-bit hashes. Each level passes on the windows without their first word, so
-the texts are read once whatever the order. Scoring tasks map those files into
-memory and look up the windows of a whole batch at once, so the model may be
-larger than a worker's memory.
+A first pass numbers all words. Then tasks count the windows of ``order`` words
+of their own texts as sorted word numbers, which pack tightly, and windows that
+start with the same words meet in one shard. It is written as sorted arrays of
+64-bit hashes and passes its windows on without their first word. Scoring tasks
+map those files into memory and look up the windows of a whole batch at once,
+so the model may be larger than a worker's memory.
 """
 
 from __future__ import annotations
@@ -24,13 +24,23 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.shared_files import as_uri, read_array, write_file
 from reviewlens.llm.words import Words, mix, portions
-from reviewlens.session import scratch_path, stage_table
+from reviewlens.session import scratch_path
 
-#: Hashes of the marks before the first and after the last word of a text.
-BEGIN, END = np.uint64(0x5BD1E995A3B7C1D1), np.uint64(0x27D4EB2F165667C5)
+#: Hash of the mark after the last word of a text.
+END = np.uint64(0x27D4EB2F165667C5)
+#: Numbers of words that the model does not know and of the mark before a text; known words follow.
+UNKNOWN, BEGIN, FIRST = 0, 1, 2
 #: Tokens that a counting task holds before it passes its counts on.
 HELD = 1_500_000
-_LEVEL = "shard long, counts binary, kinds array<long>"
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Where the sorted words of a model lie; those of a shard are numbered from ``starts[shard]``."""
+
+    root: str
+    bits: int
+    starts: tuple[int, ...]
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,20 +50,16 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts), counts
 
 
-def windows(values: np.ndarray, place: np.ndarray, order: int, begin) -> list[np.ndarray]:
-    """Columns of each token's window: the ``order - 1`` values before it in its text, and its own."""
-    return [np.where(place >= k, np.roll(values, k), begin) for k in range(order - 1, 0, -1)] + [values]
-
-
-def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0xD1342543DE82EF95) + word)
+def windows(values: np.ndarray, place: np.ndarray, order: int) -> list[np.ndarray]:
+    """Columns of each token's window: the ``order - 1`` words before it in its text, and its own."""
+    return [np.where(place >= k, np.roll(values, k), BEGIN) for k in range(order - 1, 0, -1)] + [values]
 
 
 def _key(columns: list[np.ndarray]) -> np.ndarray:
-    """One hash for each window of word hashes."""
-    key = columns[0]
-    for column in columns[1:]:
-        key = _extended(key, column)
+    """One hash for each window of word numbers."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = mix(key * np.uint64(0xD1342543DE82EF95) + mix(column.astype(np.uint64)))
     return key
 
 
@@ -68,34 +74,44 @@ def _cuts(ordered: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(ordered, starts), [len(ordered)]])
 
 
-def _dealt(names: np.ndarray, columns: list[np.ndarray], values: list[np.ndarray], bits: int) -> list[bytes]:
-    """Windows (places in ``names``) and their values, packed by the shard of their context."""
-    by = _key([names[c] for c in columns[:-1] or columns])
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Rows of non-negative integers in sorted order, byte by byte, compressed."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    columns[0] = np.diff(columns[0], prepend=0)
+    columns = [_small(c) for c in columns]
+    body = b"".join(c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
+    return pickle.dumps((len(order), [c.itemsize for c in columns], pa.compress(body, "zstd", asbytes=True)), 5)
+
+
+def _unpacked(packed: bytes) -> list[np.ndarray]:
+    rows, sizes, body = pickle.loads(packed)
+    body, columns, at = np.frombuffer(pa.decompress(body, rows * sum(sizes), "zstd", asbytes=True), np.uint8), [], 0
+    for size in sizes:
+        part = np.ascontiguousarray(body[at:at + rows * size].reshape(size, rows).T)
+        columns.append(part.view(f"u{size}").reshape(rows).astype(np.int64))
+        at += rows * size
+    columns[0] = np.cumsum(columns[0])
+    return columns
+
+
+def _dealt(columns: list[np.ndarray], n: np.ndarray, bits: int) -> list[bytes]:
+    """Windows and their counts, packed by the shard of their context."""
+    by = _key(columns[:-1] or columns)
     order = np.argsort(by)
-    cuts, packed = _cuts(by[order], bits), []
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        at, used = order[low:high], np.zeros(len(names), bool)
-        for column in columns:
-            used[column[at]] = True
-        place = np.cumsum(used) - 1
-        packed.append(pickle.dumps((names[used], [_small(place[c[at]]) for c in columns],
-                                    [_small(v[at]) for v in values]), 5))
-    return packed
-
-
-def _count(order: int, bits: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cuts = _cuts(by[order], bits)
+    return [_packed([c[order[low:high]] for c in (*columns, n)]) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _by_part(dealt, bits: int):
+    """Apply ``dealt`` (tokens and their places to one binary per shard) to some texts at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def passed_on():
-            word, place = (np.concatenate(x) for x in zip(*held, strict=True))
-            names, ids = np.unique(word, return_inverse=True)
-            names = np.append(names, BEGIN)
-            columns = windows(ids, place, order, len(names) - 1)
-            _, first, n = np.unique(_key([names[c] for c in columns]), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(range(1 << bits), pa.int64()),
-                 pa.array(_dealt(names, [c[first] for c in columns], [n], bits), pa.binary())], ["shard", "counts"])
+            binaries = dealt(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            return pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int64()), pa.array(binaries, pa.binary())],
+                                              ["shard", "counts"])
 
         for batch in portions(batches):
             word, place, _ = tokens(batch.column("text"))
@@ -106,16 +122,47 @@ def _count(order: int, bits: int):
                 held, size = [], 0
         if held:
             yield passed_on()
-    return count
+    return run
+
+
+def _count_words(bits: int):
+    def dealt(word: np.ndarray, place: np.ndarray) -> list[bytes]:
+        names, n = np.unique(word, return_counts=True)
+        cuts = _cuts(names, bits)
+        return [pickle.dumps((names[a:b], _small(n[a:b])), 5) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return _by_part(dealt, bits)
+
+
+def _write_words(root: str):
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["counts"]]
+        names, back = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        times = np.zeros(len(names), np.int64)
+        np.add.at(times, back, np.concatenate([n for _, n in parts]).astype(np.int64))
+        write_file(f"{root}/words-{shard}", [names.tobytes()])
+        write_file(f"{root}/word-counts-{shard}", [_small(times).tobytes()])
+        return pd.DataFrame({"shard": [shard], "words": [len(names)], "tokens": [int(times.sum())]})
+    return write
+
+
+def _count_windows(lexicon: Lexicon, order: int):
+    def dealt(word: np.ndarray, place: np.ndarray) -> list[bytes]:
+        names, ids = np.unique(word, return_inverse=True)
+        columns = windows(_Arrays.of(lexicon).numbers(names)[ids], place, order)
+        _, first, n = np.unique(_key(columns), return_index=True, return_counts=True)
+        return _dealt([c[first] for c in columns], n, lexicon.bits)
+    return _by_part(dealt, lexicon.bits)
 
 
-def _summed(columns: list[np.ndarray], values: list[np.ndarray]):
-    """Distinct windows by ascending hash: their hashes, columns and summed values."""
+def _summed(columns: list[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Distinct windows by ascending hash: their hashes, columns and summed counts."""
     key = _key(columns)
     order = np.argsort(key)
     key = key[order]
-    at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return key[at], [c[order[at]] for c in columns], [np.add.reduceat(v[order], at) for v in values]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    at = np.flatnonzero(new)
+    return key[at], [c[order[at]] for c in columns], np.add.reduceat(n[order], at)
 
 
 def _kinds(n: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -123,46 +170,42 @@ def _kinds(n: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.stack([np.add.reduceat(x.astype(np.int64), at) for x in (n, n == 1, n == 2, n > 2)], axis=1)
 
 
-def _write_level(root: str, level: int, bits: int):
+def _write_level(lexicon: Lexicon, level: int, order: int):
     """Write a shard's windows of ``level`` words; pass them on without their first word.
 
     A window counts as often as it occurs at the top level, and below it once
-    for each different word that comes before it.
+    for each different word that comes before it. The rows of shard 0 carry the
+    sums of all levels so far: how many windows count 1 to 4, and all counts.
     """
     def write(rows: pd.DataFrame) -> pd.DataFrame:
-        shard, parts = int(rows["shard"].iloc[0]), [pickle.loads(x) for x in rows["counts"]]
-        columns = [np.concatenate([names[places[k]] for names, places, _ in parts]) for k in range(level)]
-        if not len(columns[0]):
-            return pd.DataFrame({"shard": [], "counts": [], "kinds": []}, dtype=object)
-        values = [np.concatenate(v).astype(np.int64) for v in zip(*(v for _, _, v in parts), strict=True)]
-        del parts
-        key, columns, values = _summed(columns, values)
-        n, times = values[0], values[-1]
-        kinds = [*(int((n == k).sum()) for k in (1, 2, 3, 4)), len(n), int(n.sum()), int(times.sum())]
+        shard = int(rows["shard"].iloc[0])
+        *columns, n = (np.concatenate(x) for x in zip(*map(_unpacked, rows["counts"]), strict=True))
+        key, columns, n = _summed(columns, n)
+        kinds = np.zeros((order, 5), np.int64)
+        for above in rows["kinds"].dropna():
+            kinds += np.reshape(above, kinds.shape)
+        kinds[level - 1] = [*((n == k).sum() for k in (1, 2, 3, 4)), n.sum()]
+        kinds = kinds.ravel().tolist()
 
         def store(name: str, data: np.ndarray) -> None:
-            write_file(f"{root}/{level}-{name}-{shard}", [data.tobytes()])
+            write_file(f"{lexicon.root}/{level}-{name}-{shard}", [data.tobytes()])
 
-        if level == 1:
-            store("words", key)
-            store("word-counts", _small(np.stack([times, n], axis=1)))
-            return pd.DataFrame({"shard": [shard], "counts": [None], "kinds": [kinds]})
         store("once", key[n == 1])
         store("often", key[n > 1])
         store("often-counts", _small(n[n > 1]))
+        if level == 1:
+            return pd.DataFrame({"shard": [shard], "counts": [None], "kinds": [kinds]})
         context = _key(columns[:-1])
-        order = np.argsort(context)
-        context, at = np.unique(context[order], return_index=True)
-        found = _kinds(n[order], at)
-        lone = found[:, 0] == 1
-        store("lone-contexts", context[lone])
-        store("contexts", context[~lone])
-        store("context-counts", _small(found[~lone]))
-        _, columns, values = _summed(columns[1:], [np.ones(len(n), np.int64), times])
-        names, places = np.unique(np.concatenate(columns), return_inverse=True)
-        return pd.DataFrame({"shard": range(1 << bits),
-                             "counts": _dealt(names, np.split(places, level - 1), values, bits),
-                             "kinds": [kinds] + [None] * ((1 << bits) - 1)})
+        by = np.argsort(context)
+        context, at = np.unique(context[by], return_index=True)
+        found = _kinds(n[by], at)
+        # Contexts followed once are known from the level below, except the mark before a text.
+        kept = (found[:, 0] > 1) | (columns[-2][by[at]] == BEGIN)
+        store("contexts", context[kept])
+        store("context-counts", _small(found[kept]))
+        _, columns, n = _summed(columns[1:], np.ones(len(n), np.int64))
+        return pd.DataFrame({"shard": range(1 << lexicon.bits), "counts": _dealt(columns, n, lexicon.bits),
+                             "kinds": [kinds] + [None] * ((1 << lexicon.bits) - 1)})
     return write
 
 
@@ -176,11 +219,10 @@ def discounts(kinds: list[int]) -> tuple[float, float, float]:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Where the arrays of a fitted model lie, and its totals."""
+    """A fitted model: its words, its totals, and what it takes off small counts."""
 
-    root: str
+    lexicon: Lexicon
     order: int
-    bits: int
     tokens: int
     words: int
     followed: int  # different pairs of a word and the one before it
@@ -195,89 +237,115 @@ def fit(docs: DataFrame, order: int = 3) -> NgramModel:
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, docs.select("text")
     bits = max(2, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    root = as_uri(scratch_path(spark, "ngram-model"))
-    counted, kinds = docs.select("text").mapInArrow(_count(order, bits), "shard long, counts binary"), []
+    root, counts = as_uri(scratch_path(spark, "ngram-model")), "shard long, counts binary"
+    written = texts.mapInArrow(_count_words(bits), counts).groupBy("shard").applyInPandas(
+        _write_words(root), "shard long, words long, tokens long").collect()  # a row per shard
+    sizes = np.zeros(1 << bits, np.int64)
+    sizes[[r.shard for r in written]] = [r.words for r in written]
+    words = int(sizes.sum())
+    lexicon = Lexicon(root, bits, tuple((FIRST + np.cumsum(sizes) - sizes).tolist()))
+    counted = texts.mapInArrow(_count_windows(lexicon, order), counts).withColumn(
+        "kinds", F.lit(None).cast("array<long>"))
     for level in range(order, 0, -1):
-        written = stage_table(counted.groupBy("shard").applyInPandas(_write_level(root, level, bits), _LEVEL),
-                              f"ngram-level-{level}")
-        kinds.insert(0, written.where("kinds is not null").agg(
-            *(F.coalesce(F.sum(F.element_at("kinds", k)), F.lit(0)) for k in range(1, 8))).first())
-        counted = written.select("shard", "counts")
-    one, two, _, _, words, followed, tokens_ = kinds[0]
+        counted = counted.groupBy("shard").applyInPandas(_write_level(lexicon, level, order),
+                                                         f"{counts}, kinds array<long>")
+    kinds = sum((np.reshape(r.kinds, (order, 5)) for r in counted.select("kinds").collect()),  # a row per shard
+                np.zeros((order, 5), np.int64)).tolist()
+    one, two, _, _, followed = kinds[0]
     off = tuple(discounts(k[:4]) for k in kinds)
     taken = off[0][0] * one + off[0][1] * two + off[0][2] * (words - one - two)
-    return NgramModel(root, order, bits, tokens_, words, followed, off, taken / followed if followed else 1.0)
+    return NgramModel(lexicon, order, sum(r.tokens for r in written), words, followed, off,
+                      taken / followed if followed else 1.0)
 
 
 class _Arrays:
     """The model's files as a worker sees them, opened when first needed."""
 
-    def __init__(self, model: NgramModel):
-        self.model, self.open = model, {}
+    _known: dict[str, _Arrays] = {}
+
+    def __init__(self, lexicon: Lexicon):
+        self.lexicon, self.open = lexicon, {}
+
+    @classmethod
+    def of(cls, lexicon: Lexicon) -> _Arrays:
+        return cls._known.get(lexicon.root) or cls._known.setdefault(lexicon.root, cls(lexicon))
 
     def _get(self, name: str, shard: int, dtype=np.uint64) -> np.ndarray:
         if (name, shard) not in self.open:
             try:
-                self.open[name, shard] = read_array(f"{self.model.root}/{name}-{shard}", dtype)
-            except FileNotFoundError:  # no window fell into this shard
+                self.open[name, shard] = read_array(f"{self.lexicon.root}/{name}-{shard}", dtype)
+            except FileNotFoundError:  # nothing fell into this shard
                 self.open[name, shard] = np.empty(0, dtype)
         return self.open[name, shard]
 
-    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
-        """Values stored for ``keys``, 0 where absent; ``by`` are hashes in the order of their shards."""
-        out = np.zeros((len(keys), width), np.int64)
-        cuts = _cuts(by, self.model.bits)
+    def _hits(self, name: str, by: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+        """Per shard: which ``keys`` are stored, where, and among how many; ``by`` are hashes in order of shards."""
+        cuts = _cuts(by, self.lexicon.bits)
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             low, high = cuts[shard], cuts[shard + 1]
             stored = self._get(name, shard)
-            if not len(stored):
-                continue
-            at = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
-            hit = np.flatnonzero(stored[at] == keys[low:high])
+            if len(stored):
+                at = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
+                hit = np.flatnonzero(stored[at] == keys[low:high])
+                yield shard, low + hit, at[hit], len(stored)
+
+    def numbers(self, names: np.ndarray) -> np.ndarray:
+        """Numbers of words given by ascending hashes."""
+        out = np.full(len(names), UNKNOWN, np.int64)
+        for shard, hit, at, _ in self._hits("words", names, names):
+            out[hit] = self.lexicon.starts[shard] + at
+        return out
+
+    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """Values stored for ``keys`` (1 without ``values``), 0 where absent."""
+        out = np.zeros((len(keys), width), np.int64)
+        for shard, hit, at, size in self._hits(name, by, keys):
             if values:
                 data = self._get(values, shard, np.uint8)
-                data = data.view(f"u{len(data) // (len(stored) * width)}").reshape(-1, width)
-                out[low + hit] = data[at[hit]]
+                out[hit] = data.view(f"u{len(data) // (size * width)}").reshape(-1, width)[at]
             else:
-                out[low + hit] = 1
+                out[hit] = 1
         return out
 
-    def contexts(self, level: int, context: np.ndarray) -> np.ndarray:
-        """For ascending contexts: what follows them in all, and how many followers count 1, 2 and more."""
-        lone = self.find(f"{level}-lone-contexts", None, context, context)
-        return self.find(f"{level}-contexts", f"{level}-context-counts", context, context, 4) + lone * [1, 1, 0, 0]
-
-    def counts(self, level: int, context: np.ndarray, key: np.ndarray) -> np.ndarray:
-        """Counts of the windows ``key``, which begin with ``context``."""
-        order = np.argsort(context >> np.uint64(64 - self.model.bits), kind="stable")
-        by, keys, out = context[order], key[order], np.empty(len(key), np.int64)
-        out[order] = (self.find(f"{level}-once", None, by, keys)
-                      + self.find(f"{level}-often", f"{level}-often-counts", by, keys))[:, 0]
-        return out
-
-
-_OPEN: dict[str, _Arrays] = {}
+    def contexts(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """What follows contexts in all, and how many followers count 1, 2 and more; and the row of each context."""
+        key, first, back = np.unique(_key(columns), return_index=True, return_inverse=True)
+        level = len(columns) + 1
+        found = self.find(f"{level}-contexts", f"{level}-context-counts", key, key, 4)
+        rare = np.flatnonzero(found[:, 0] == 0)
+        once = self.counts([c[first[rare]] for c in columns]) > 0
+        found[rare[once]] = [1, 1, 0, 0]
+        return found, back
+
+    def counts(self, columns: list[np.ndarray]) -> np.ndarray:
+        """Counts of windows of word numbers."""
+        level = len(columns)
+        key, first, back = np.unique(_key(columns), return_index=True, return_inverse=True)
+        by = _key([c[first] for c in columns[:-1] or columns])
+        order = np.argsort(by >> np.uint64(64 - self.lexicon.bits), kind="stable")
+        by, key, out = by[order], key[order], np.empty(len(key), np.int64)
+        out[order] = (self.find(f"{level}-once", None, by, key)
+                      + self.find(f"{level}-often", f"{level}-often-counts", by, key))[:, 0]
+        return out[back]
 
 
 def _score(model: NgramModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = _OPEN.get(model.root) or _OPEN.setdefault(model.root, _Arrays(model))
+        arrays = _Arrays.of(model.lexicon)
         less = np.array([(0.0, *d) for d in model.discounts])
         for batch in portions(batches):
             word, place, counts = tokens(batch.column("text"))
             names, ids = np.unique(word, return_inverse=True)
-            times, followed = arrays.find("1-words", "1-word-counts", names, names, 2).T
+            numbers = arrays.numbers(names)
+            times, followed = arrays.find("words", "word-counts", names, names)[:, 0], arrays.counts([numbers])
             chance = ((followed - less[0][np.minimum(followed, 3)]) / max(1, model.followed)
                       + model.spare / (model.words + 1))[ids]
-            columns = windows(word, place, model.order, BEGIN)
+            columns = windows(numbers[ids], place, model.order)
             for level in range(2, model.order + 1):
-                off, context = less[level - 1], _key(columns[-level:-1])
-                key, first, back = np.unique(_extended(context, word), return_index=True, return_inverse=True)
-                n = arrays.counts(level, context[first], key)[back]
-                context, back = np.unique(context, return_inverse=True)
-                kinds = arrays.contexts(level, context)
+                off, n = less[level - 1], arrays.counts(columns[-level:])
+                kinds, back = arrays.contexts(columns[-level:-1])
                 total = np.maximum(kinds[:, 0], 1)
                 spare = np.where(kinds[:, 0] > 0, kinds[:, 1:] @ off[1:] / total, 1.0)
                 chance = (n - off[np.minimum(n, 3)]) / total[back] + spare[back] * chance
