@@ -89,7 +89,8 @@ def discover_topics(vectors: DataFrame, k: int = 10, key: str = "ingest_id",
     seeds = _seeds(points, k)
     k = len(seeds)
     if not k:
-        none = members.select(key, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("similarity"))
+        none = members.select(key, F.lit(None).cast("int").alias("topic"),
+                              F.lit(None).cast("double").alias("similarity"))
         return none, spark.createDataFrame([], "topic int, reviews long, terms array<string>")
     first = {term: [seed.get(term, 0.0) for seed in seeds] for seed in seeds for term in seed}
     centres = spark.createDataFrame(list(first.items()), "term string, centre array<double>")
