@@ -36,11 +36,14 @@ HELD = 1_500_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Where the sorted words of a model lie; those of a shard are numbered from ``starts[shard]``."""
+    """Where the words of a model lie, in 2**bits shards of their hashes.
+
+    A word's number joins its rank by frequency in its shard with the shard, so
+    frequent words have small numbers everywhere, which pack well.
+    """
 
     root: str
     bits: int
-    starts: tuple[int, ...]
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +144,10 @@ def _write_words(root: str):
         np.add.at(times, back, np.concatenate([n for _, n in parts]).astype(np.int64))
         write_file(f"{root}/words-{shard}", [names.tobytes()])
         write_file(f"{root}/word-counts-{shard}", [_small(times).tobytes()])
-        return pd.DataFrame({"shard": [shard], "words": [len(names)], "tokens": [int(times.sum())]})
+        rank = np.empty(len(names), np.int64)
+        rank[np.argsort(-times, kind="stable")] = np.arange(1, len(names) + 1)
+        write_file(f"{root}/word-ranks-{shard}", [_small(rank).tobytes()])
+        return pd.DataFrame({"words": [len(names)], "tokens": [int(times.sum())]})
     return write
 
 
@@ -241,11 +247,8 @@ def fit(docs: DataFrame, order: int = 3) -> NgramModel:
     bits = max(2, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     root, counts = as_uri(scratch_path(spark, "ngram-model")), "shard long, counts binary"
     written = texts.mapInArrow(_count_words(bits), counts).groupBy("shard").applyInPandas(
-        _write_words(root), "shard long, words long, tokens long").collect()  # a row per shard
-    sizes = np.zeros(1 << bits, np.int64)
-    sizes[[r.shard for r in written]] = [r.words for r in written]
-    words = int(sizes.sum())
-    lexicon = Lexicon(root, bits, tuple((FIRST + np.cumsum(sizes) - sizes).tolist()))
+        _write_words(root), "words long, tokens long").collect()  # a row per shard
+    words, lexicon = sum(r.words for r in written), Lexicon(root, bits)
     counted = texts.mapInArrow(_count_windows(lexicon, order), counts).withColumn(
         "kinds", F.lit(None).cast("array<long>"))
     for level in range(order, 0, -1):
@@ -280,35 +283,30 @@ class _Arrays:
                 self.open[name, shard] = np.empty(0, dtype)
         return self.open[name, shard]
 
-    def _hits(self, name: str, by: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-        """Per shard: which ``keys`` are stored, where, and among how many; ``by`` are hashes in order of shards."""
+    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """Values stored for ``keys`` (1 without ``values``), 0 where absent; ``by`` are hashes in order of shards."""
+        out = np.zeros((len(keys), width), np.int64)
         cuts = _cuts(by, self.lexicon.bits)
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             low, high = cuts[shard], cuts[shard + 1]
             stored = self._get(name, shard)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
-                hit = np.flatnonzero(stored[at] == keys[low:high])
-                yield shard, low + hit, at[hit], len(stored)
-
-    def numbers(self, names: np.ndarray) -> np.ndarray:
-        """Numbers of words given by ascending hashes."""
-        out = np.full(len(names), UNKNOWN, np.int64)
-        for shard, hit, at, _ in self._hits("words", names, names):
-            out[hit] = self.lexicon.starts[shard] + at
-        return out
-
-    def find(self, name: str, values: str | None, by: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
-        """Values stored for ``keys`` (1 without ``values``), 0 where absent."""
-        out = np.zeros((len(keys), width), np.int64)
-        for shard, hit, at, size in self._hits(name, by, keys):
+            if not len(stored):
+                continue
+            at = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
+            hit = np.flatnonzero(stored[at] == keys[low:high])
             if values:
                 data = self._get(values, shard, np.uint8)
-                out[hit] = data.view(f"u{len(data) // (size * width)}").reshape(-1, width)[at]
+                out[low + hit] = data.view(f"u{len(data) // (len(stored) * width)}").reshape(-1, width)[at[hit]]
             else:
-                out[hit] = 1
+                out[low + hit] = 1
         return out
 
+    def numbers(self, names: np.ndarray) -> np.ndarray:
+        """Numbers of words given by ascending hashes."""
+        bits, rank = self.lexicon.bits, self.find("words", "word-ranks", names, names)[:, 0]
+        shard = (names >> np.uint64(64 - bits)).astype(np.int64)
+        return np.where(rank > 0, FIRST + ((rank - 1) << bits) + shard, UNKNOWN)
+
     def contexts(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """What follows contexts in all, and how many followers count 1, 2 and more; and the row of each context."""
         key, first, back = np.unique(_key(columns), return_index=True, return_inverse=True)
