@@ -207,8 +207,9 @@ def _write_level(lexicon: Lexicon, level: int, order: int):
         found = _kinds(n[by], at)
         # Contexts followed once are known from the level below, except the mark before a text.
         kept = (found[:, 0] > 1) | (columns[-2][by[at]] == BEGIN)
-        store("contexts", context[kept])
-        store("context-counts", _small(found[kept]))
+        for name, chosen in (("rare", found[:, 0] < 256), ("frequent", found[:, 0] >= 256)):
+            store(f"{name}-contexts", context[kept & chosen])
+            store(f"{name}-context-counts", _small(found[kept & chosen]))
         _, columns, n = _summed(columns[1:], np.ones(len(n), np.int64))
         return pd.DataFrame({"shard": range(1 << lexicon.bits), "counts": _dealt(columns, n, lexicon.bits),
                              "kinds": [kinds] + [None] * ((1 << lexicon.bits) - 1)})
@@ -308,14 +309,14 @@ class _Arrays:
         return np.where(rank > 0, FIRST + ((rank - 1) << bits) + shard, UNKNOWN)
 
     def contexts(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """What follows contexts in all, and how many followers count 1, 2 and more; and the row of each context."""
-        key, first, back = np.unique(_key(columns), return_index=True, return_inverse=True)
+        """What follows contexts in all, and how many followers count 1, 2 and more; and the row of each context.
+
+        Contexts that are followed once have zeros, like unknown ones.
+        """
+        key, back = np.unique(_key(columns), return_inverse=True)
         level = len(columns) + 1
-        found = self.find(f"{level}-contexts", f"{level}-context-counts", key, key, 4)
-        rare = np.flatnonzero(found[:, 0] == 0)
-        once = self.counts([c[first[rare]] for c in columns]) > 0
-        found[rare[once]] = [1, 1, 0, 0]
-        return found, back
+        return sum(self.find(f"{level}-{name}-contexts", f"{level}-{name}-context-counts", key, key, 4)
+                   for name in ("rare", "frequent")), back
 
     def counts(self, columns: list[np.ndarray]) -> np.ndarray:
         """Counts of windows of word numbers."""
@@ -340,13 +341,16 @@ def _score(model: NgramModel):
             times, followed = arrays.find("words", "word-counts", names, names)[:, 0], arrays.counts([numbers])
             chance = ((followed - less[0][np.minimum(followed, 3)]) / max(1, model.followed)
                       + model.spare / (model.words + 1))[ids]
-            columns = windows(numbers[ids], place, model.order)
+            columns, n = windows(numbers[ids], place, model.order), followed[ids]
             for level in range(2, model.order + 1):
+                # A token's context is the shorter window that ends one token earlier.
+                known = (place > 0) & (np.roll(n, 1) > 0)
                 off, n = less[level - 1], arrays.counts(columns[-level:])
                 kinds, back = arrays.contexts(columns[-level:-1])
                 total = np.maximum(kinds[:, 0], 1)
-                spare = np.where(kinds[:, 0] > 0, kinds[:, 1:] @ off[1:] / total, 1.0)
-                chance = (n - off[np.minimum(n, 3)]) / total[back] + spare[back] * chance
+                spare = np.where(kinds[:, 0] > 0, kinds[:, 1:] @ off[1:] / total, 1.0)[back]
+                spare[known & (kinds[:, 0] == 0)[back]] = off[1]  # followed once
+                chance = (n - off[np.minimum(n, 3)]) / total[back] + spare * chance
             count = times[ids]
             base = np.log10(count + 1) - math.log10(model.tokens + model.words + 1)
             at = np.cumsum(counts) - counts
