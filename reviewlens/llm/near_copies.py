@@ -31,7 +31,7 @@ from reviewlens.session import stage_table
 KEYED, BITS = 120, 4
 #: Largest bucket or group whose members are compared with each other in one task.
 BLOCK = 4096
-LINKS = "a long, b long, similarity double"
+LINKS = "a long, b long"
 #: Counters that shingles share when their frequency is estimated.
 COUNTERS = 1 << 18
 
@@ -81,7 +81,7 @@ def _sign(rows: int):
     return sign
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[tuple[bool, pa.Table]]:
+def runs(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[tuple[bool, pa.Table]]:
     """Consecutive rows of equal ``key``, at most ``limit`` at a time; True where a run goes on."""
     held, last = [], None
     size = 0
@@ -126,7 +126,7 @@ def _trees(near, n: int) -> Iterator[tuple[int, np.ndarray]]:
 def _candidates(least: float):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
-        for long, run in _runs(batches, "key", BLOCK):
+        for long, run in runs(batches, "key", BLOCK):
             ids = run.column("doc_id").to_numpy()
             if long:  # the full sets decide alone
                 a.append(np.full(len(ids), ids[0])), b.append(ids)
@@ -143,15 +143,14 @@ def _candidates(least: float):
     return links
 
 
-def _links(*columns: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns],
-                                      ["a", "b", "similarity"][:len(columns)])
+def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
 
 
 def _confirm(percent: int, limit: int):
-    """Links of each group on full sets, where intersection * 100 >= union * percent, with their similarity."""
+    """Links of each group on full sets, where intersection * 100 >= union * percent."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, run in _runs(batches, "part", limit):
+        for _, run in runs(batches, "part", limit):
             ids = run.column("doc_id").to_numpy()
             sets = Words(run.column("text")).shingles()
             sizes = np.array([len(s) for s in sets])
@@ -171,12 +170,9 @@ def _confirm(percent: int, limit: int):
                 common = np.add.reduceat(member[state["flat"]], state["at"], dtype=np.int64)
                 member[own] = False
                 common = common[np.searchsorted(state["rest"], rest)]
-                union = sizes[i] + sizes[rest] - common
-                found = 100 * common >= percent * union
-                state["similarity"] = common[found] / union[found]
-                return found
+                return 100 * common >= percent * (sizes[i] + sizes[rest] - common)
 
-            found = [(np.full(len(x), ids[i]), ids[x], state["similarity"]) for i, x in _trees(near, len(ids))]
+            found = [(np.full(len(x), ids[i]), ids[x]) for i, x in _trees(near, len(ids))]
             if found:
                 yield _links(*map(list, zip(*found, strict=True)))
     return links
@@ -257,13 +253,12 @@ def _links_between(docs: DataFrame, found: DataFrame, percent: int) -> DataFrame
         _confirm(percent, sys.maxsize), LINKS)
 
 
-def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Signatures of all rows, the first doc_id of each different text, and links (a, b, similarity) between those.
+def loose_groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Groups of texts that may be alike, as the signatures tell; no two similar texts are in different ones.
 
-    Links are confirmed on full sets and connect all similar texts, directly
-    or over others.
+    Returns signatures of all rows, the first doc_id of each different text,
+    the keys (doc_id, key) that these share, and the groups (id, component).
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage_table(docs.mapInArrow(
         _sign(band_rows(percent)), "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary"),
         "near-signatures")
@@ -278,8 +273,18 @@ def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, Dat
     error = (percent / 100 * (1 - percent / 100) * 1.14 / PERMUTATIONS) ** 0.5
     bucketed = members.join(distinct.select("doc_id", "bits"), "doc_id")
     loose = bucketed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
-        _candidates(percent / 100 - 4.5 * error), "a long, b long")
-    groups = stage_table(components(loose), "near-groups")
+        _candidates(percent / 100 - 4.5 * error), LINKS)
+    return signed, first, members, stage_table(components(loose), "near-groups")
+
+
+def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all rows, the first doc_id of each different text, and links (a, b) between those.
+
+    Links are confirmed on full sets and connect all similar texts, directly
+    or over others.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed, first, members, groups = loose_groups(docs, percent)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     large = stage_table(sizes.where(F.col("size") > BLOCK).select("component"), "near-large")
     parts = groups.withColumn("part", F.col("component"))
@@ -293,7 +298,7 @@ def near_links(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, Dat
         _confirm(percent, BLOCK), LINKS), "near-links")
     if large.take(1):
         found = groups.join(large, "component", "left_semi").join(
-            components(links.select("a", "b")).toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
+            components(links).toDF("id", "label"), "id", "left").select("id", "component", F.coalesce("label", "id").alias("label"))
         between = _links_between(docs, found, percent)
         if between is not None:
             links = links.union(stage_table(between, "near-links"))
@@ -316,7 +321,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     apart then meets wherever texts share one of their rarest shingles.
     """
     signed, first, links = near_links(docs, percent)
-    linked = components(links.select("a", "b"))
+    linked = components(links)
     labels = first.join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     labels = stage_table(labels, "near-labels")

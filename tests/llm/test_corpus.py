@@ -202,6 +202,27 @@ def test_similar_documents_connect_all_that_are_alike(spark, docs):
         assert _labels(sets, [(r.like_id, r.doc_id) for r in links]) == label
 
 
+@pytest.mark.parametrize("block", [4096, 8])
+def test_every_link_between_similar_documents_is_found_once(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(fingerprints, "BLOCK", block)  # the small one cuts groups into several blocks
+    rng = random.Random(5)
+    page = [str(rng.randrange(10**9)) for _ in range(200)]
+    # Pages from one template, each with some places changed: many pairs are similar, but not all.
+    pages = [" ".join("x%d" % rng.randrange(10**9) if rng.random() < rate else w for w in page)
+             for rate in (0.005, 0.01, 0.02, 0.03) for _ in range(10)]
+    made = spark.createDataFrame([(i, t) for i, t in enumerate([*pages, *pages[:3], pages[0]])], "doc_id long, text string")
+    for table in (made, made.union(made), docs.select("doc_id", "text")):
+        label, sets = _components(table.collect(), 80)
+        alike = {(b, a) for a in sets for b in sets if a < b and sets[a] and
+                 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+        first = {i: min(j for j in sets if sets[j] == s) for i, s in sets.items()}
+        links = [(r.doc_id, r.like_id) for r in fingerprints.similar_documents(table).collect()]
+        assert sorted(links) == sorted((a, b) for a, b in alike if first[b] == b and first[a] in (a, b))
+        counts = collections.Counter(i for pair in alike for i in pair)
+        found = {(r.doc_id, r.similar_id, r.n_similar) for r in fingerprints.count_similar(table).collect()}
+        assert found == {(i, label[i], counts[i]) for i in sets}
+
+
 def test_language_of_unseen_texts(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     model = language.language_model(docs.where("doc_id % 3 > 0"), language.default_vocabulary())
