@@ -27,6 +27,8 @@ from reviewlens.session import stage_table
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 #: Windows that a counting task holds before it passes their counts on.
 HELD = 2_000_000
+#: Parts in which a counting task adds up the windows it holds.
+PARTS = 8
 #: Places that a word's hash can fall on when spellings are looked up, a power of two.
 PLACES = 1 << 20
 #: Bytes of text whose windows are added up in one task.
@@ -39,7 +41,7 @@ def _windows(batch: pa.RecordBatch, longest: int) -> np.ndarray:
     out = np.zeros((longest + 2, len(words.hashes)), np.uint64)
     if len(words.hashes):
         text = np.repeat(np.arange(batch.num_rows), words.counts)
-        piece = np.cumsum(ENDS[words.data])[words.starts] + text
+        piece = np.cumsum(ENDS[words.data], dtype=np.int32)[words.starts] + text
         out[0] = batch.column("lang").to_numpy(zero_copy_only=False).view(np.uint64)[text]
         out[1] = words.hashes
         for k in range(1, longest):
@@ -95,12 +97,23 @@ def _dealt(windows: np.ndarray, width: int, shares: int) -> pa.RecordBatch:
 
 
 def _gathered(share: pa.Table, longest: int) -> np.ndarray:
-    parts = []
-    for words, places, counts in zip(*(share.column(c) for c in ("words", "places", "counts")), strict=True):
+    counts = [np.frombuffer(x.as_buffer(), np.uint64) for x in share.column("counts")]
+    out, low = np.empty((longest + 2, sum(map(len, counts))), np.uint64), 0
+    for words, places, n in zip(share.column("words"), share.column("places"), counts, strict=True):
         places = np.frombuffer(places.as_buffer(), np.uint16).reshape(longest + 1, -1)
-        parts.append(np.concatenate([np.frombuffer(words.as_buffer(), np.uint64)[places],
-                                     np.frombuffer(counts.as_buffer(), np.uint64)[None]]))
-    return np.concatenate(parts, axis=1)
+        out[:-1, low:low + len(n)] = np.frombuffer(words.as_buffer(), np.uint64)[places]
+        out[-1, low:low + len(n)] = n
+        low += len(n)
+    return out
+
+
+def _passed_on(held: list[np.ndarray], longest: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """Add up held windows and deal them, a few shares at a time, so that only a small part is copied at once."""
+    parts = [(_hashes(windows[:-1]) % np.uint64(shares) % np.uint64(PARTS)).astype(np.uint8) for windows in held]
+    for k in range(min(PARTS, shares)):
+        windows = np.concatenate([x[:, part == k] for x, part in zip(held, parts, strict=True)], axis=1)
+        if windows.shape[1]:
+            yield _dealt(_added_up(windows), longest, shares)
 
 
 def _count(longest: int, shares: int):
@@ -110,11 +123,10 @@ def _count(longest: int, shares: int):
             held.append(_added_up(_windows(batch, longest)))
             size += held[-1].shape[1]
             if size >= HELD:
-                held = [np.concatenate(held, axis=1)]
-                yield _dealt(_added_up(held.pop()), longest, shares)
-                size = 0
+                yield from _passed_on(held, longest, shares)
+                held, size = [], 0
         if size:
-            yield _dealt(_added_up(np.concatenate(held, axis=1)), longest, shares)
+            yield from _passed_on(held, longest, shares)
     return count
 
 

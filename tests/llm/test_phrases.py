@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from reviewlens.llm import phrases
@@ -67,3 +68,11 @@ def test_tables_without_phrases(spark):
 def test_scores_stay_exact_beyond_64_bits(spark):
     counts = spark.createDataFrame([(999_999_999_999, 999_999_999_998, 999_999_999_999, 0)], "a long, l long, r long, k int")
     assert counts.selectExpr(phrases._SCORE).first()[0] == 1_000_000 * 999_999_999_999 // 999_999_999_998
+
+
+def test_counts_are_passed_on_a_few_shares_at_a_time():
+    rng = random.Random(6)
+    text = " ".join(rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(5000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text]), pa.array([1])], ["text", "lang"])
+    passed = [set(out.column("share").to_pylist()) for out in phrases._count(3, 32)(iter([batch]))]
+    assert len(passed) == phrases.PARTS and sum(map(len, passed)) == len(set().union(*passed)) == 32
