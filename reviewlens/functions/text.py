@@ -104,3 +104,19 @@ def ngram_terms(clean: Column, max_n: int = 3, min_n: int = 1, min_length: int =
         return build(2, tokens, [tokens] if min_n <= 1 else [])
 
     return bind(term_tokens(clean, min_length), grams_from)
+
+
+def term_counts(terms: Column) -> Column:
+    """Each distinct string of an array with its number of occurrences, as array<struct<term, occurrences>>.
+
+    Equal strings lie together once sorted, so the places where they start tell how many there are.
+    """
+
+    def count(ordered: Column) -> Column:
+        starts = F.array_compact(F.transform(
+            ordered, lambda term, i: F.when((i == 0) | (term != F.get(ordered, i - 1)), i)))
+        return bind(starts, lambda starts: F.transform(starts, lambda start, k: F.struct(
+            F.get(ordered, start).alias("term"),
+            (F.coalesce(F.get(starts, k + 1), F.size(ordered)) - start).alias("occurrences"))))
+
+    return bind(F.sort_array(terms), count)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.binding import bind
-from reviewlens.functions.text import CleaningDictionary, clean_text, clean_tokens, ngram_terms
+from reviewlens.functions.text import CleaningDictionary, clean_text, clean_tokens, ngram_terms, term_counts
 from reviewlens.session import stage_table
 
 DEFAULT_MIN_DF = 5
@@ -61,11 +61,14 @@ def clean_text_by_join(records: DataFrame, text_col: str, stop_words: DataFrame,
 
 def review_ngrams(cleaned: DataFrame, max_n: int = MAX_N, key: str = "ingest_id",
                   clean_col: str = "clean_review") -> DataFrame:
-    """(key, term, n, occurrences) for the 1- to ``max_n``-grams of each review."""
+    """(key, term, n, occurrences) for the 1- to ``max_n``-grams of each review.
+
+    ``key`` is unique in ``cleaned``. Terms are counted within their review, so
+    none of them is shuffled or held beyond it.
+    """
     # The outer form keeps Spark from adding a filter that would clean the text a second time.
-    terms = cleaned.select(key, F.explode_outer(ngram_terms(F.col(clean_col), max_n)).alias("term")).where(
-        F.col("term").isNotNull())
-    counted = terms.groupBy(key, "term").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
+    counted = cleaned.select(key, F.explode_outer(term_counts(ngram_terms(F.col(clean_col), max_n))).alias("counted")).where(
+        F.col("counted").isNotNull()).select(key, "counted.*")
     n = (F.size(F.split(F.col("term"), " "))).cast("int")
     return counted.select(key, "term", n.alias("n"), "occurrences")
 

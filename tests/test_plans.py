@@ -47,3 +47,8 @@ def test_view_scan_prunes_columns(spark, small):
 def test_text_is_cleaned_outside_filters(spark, small, name):
     plan = job(name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract_all" in line]
+
+
+def test_terms_are_counted_within_their_review(spark, small):
+    plan = job("review_ngrams")(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "term" in line]
